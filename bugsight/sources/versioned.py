@@ -1,0 +1,38 @@
+"""Current-version tables for upserts without a table format.
+
+A table at ``base`` is a series of immutable Parquet versions ``base/v<n>``;
+the file ``base/_CURRENT`` names the committed one.  A merge reads the
+current version, writes the merged result as the next version and only
+then moves the pointer, so a failed merge leaves the previous version in
+place and readers never see a half-written table.  Writing the same
+version number again (a retried batch) overwrites only that version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bugsight.session import read_marker, write_marker
+
+_POINTER = "_CURRENT"
+
+
+def current_version(spark: SparkSession, base: str) -> int | None:
+    text = read_marker(spark, f"{base}/{_POINTER}")
+    return int(text.strip()) if text and text.strip() else None
+
+
+def read_current(spark: SparkSession, base: str) -> DataFrame | None:
+    v = current_version(spark, base)
+    return None if v is None else spark.read.parquet(f"{base}/v{v}")
+
+
+def commit_version(spark: SparkSession, base: str, df: DataFrame, version: int | None = None) -> DataFrame:
+    """Write ``df`` as a new version (default: current + 1), point to it, return it re-read."""
+    if version is None:
+        cur = current_version(spark, base)
+        version = 0 if cur is None else cur + 1
+    path = f"{base}/v{version}"
+    df.write.mode("overwrite").parquet(path)
+    write_marker(spark, f"{base}/{_POINTER}", str(version))
+    return spark.read.parquet(path)
