@@ -54,7 +54,12 @@ def per_commit_metrics(metrics: DataFrame) -> DataFrame:
 
 def commit_defect_summary(metrics: DataFrame, current_commits: DataFrame) -> DataFrame:
     """Per commit in the metrics: project, commit time (null if unknown), rows, buggy rows, bugs."""
-    per = per_commit_metrics(metrics)
+    per = metrics.groupBy("commit_hash").agg(
+        F.min("project").alias("project"),
+        F.count(F.lit(1)).alias("method_rows"),
+        F.count_if(F.col("n_bugs") > 0).cast("long").alias("buggy_rows"),
+        F.coalesce(F.sum("n_bugs"), F.lit(0)).cast("long").alias("total_bugs"),
+    )
     times = current_commits.select("commit_hash", "committed_at")
     return per.join(times, "commit_hash", "left").select(
         "commit_hash", "project", "committed_at", "method_rows", "buggy_rows", "total_bugs")

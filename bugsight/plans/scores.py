@@ -72,6 +72,6 @@ def evaluation_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = scored.groupBy(*g).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("label") == 1).cast("long").alias("buggy_rows"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(F.coalesce(F.col("prediction") == F.col("label"), F.lit(False)).cast("double")).alias("accuracy"),
     )
     return per.join(ev.exact_auc(scored, g), g, "left")
