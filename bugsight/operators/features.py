@@ -208,30 +208,105 @@ class FeatureModel:
         return names + list(self.metric_columns)
 
     @staticmethod
-    def fit(df: DataFrame, metric_columns, id_col: str = "record_id", buckets: int = BUCKETS) -> "FeatureModel":
-        """Fit on rows that already have complete metrics (see :func:`complete_rows`)."""
-        metric_columns = list(metric_columns)
-        proj = category_index(df, "project").orderBy("project_index").collect()
-        projects = [r["project"] for r in proj]
-        counts = {r["project"]: r["row_count"] for r in proj}
+    def from_stats(counts: dict, freq: dict, metric_mins: list, metric_maxs: list, metric_columns,
+                   id_col: str = "record_id", buckets: int = BUCKETS) -> "FeatureModel":
+        """Build a model from fitted statistics.
+
+        ``counts`` maps category to rows; ``freq`` maps (source, bucket) to
+        (d, tf_min, tf_max) over the same rows.
+        """
+        projects = sorted(counts, key=lambda p: (-counts[p], p))
         n = sum(counts.values())
-        toks = name_token_columns(df.select(qcol(id_col), "long_name", "parent"))
-        freq = document_frequencies(hashed_token_counts(toks, id_col, buckets=buckets)).collect()
         idf = {s: [0.0] * buckets for s in TEXT_SOURCES}
         lo = {s: [0.0] * buckets for s in TEXT_SOURCES}
         hi = {s: [0.0] * buckets for s in TEXT_SOURCES}
-        for r in freq:
-            w = math.log((n + 1.0) / (r["d"] + 1.0))
-            idf[r["source"]][r["bucket"]] = w
-            hi[r["source"]][r["bucket"]] = r["tf_max"] * w
-            lo[r["source"]][r["bucket"]] = (r["tf_min"] * w) if r["d"] == n else 0.0
-        metrics = MetricScaler.fit(df, metric_columns)
+        for (source, b), (d, tf_min, tf_max) in freq.items():
+            if d <= 0:
+                continue
+            w = math.log((n + 1.0) / (d + 1.0))
+            idf[source][b] = w
+            hi[source][b] = tf_max * w
+            lo[source][b] = (tf_min * w) if d == n else 0.0
         k = len(projects)
         p_lo = [0.0 if counts[p] < n else 1.0 for p in projects[:-1]] if k > 1 else []
         p_hi = [1.0 for _ in projects[:-1]] if k > 1 else []
-        mins = p_lo + lo["long_name"] + lo["parent"] + metrics.mins
-        maxs = p_hi + hi["long_name"] + hi["parent"] + metrics.maxs
-        return FeatureModel(projects, metric_columns, n, buckets, idf, mins, maxs, id_col)
+        mins = p_lo + lo["long_name"] + lo["parent"] + list(metric_mins)
+        maxs = p_hi + hi["long_name"] + hi["parent"] + list(metric_maxs)
+        return FeatureModel(projects, list(metric_columns), n, buckets, idf, mins, maxs, id_col)
+
+    @staticmethod
+    def _group_stats(df: DataFrame, metric_columns, group: str | None, id_col: str, buckets: int):
+        """Per group (or overall): row counts, per-bucket frequencies and metric ranges."""
+        keys = [group] if group else []
+        counts = {}
+        for r in df.groupBy(*keys, "project").agg(F.count(F.lit(1)).alias("n")).collect():
+            counts.setdefault(r[group] if group else None, {})[r["project"]] = r["n"]
+        cols = [qcol(id_col), "long_name", "parent"] + ([qcol(group)] if group else [])
+        toks = name_token_columns(df.select(*cols))
+        hashed = hashed_token_counts(toks, id_col, buckets=buckets)
+        if group:
+            hashed = hashed.join(df.select(qcol(id_col), qcol(group)), id_col, "inner")
+        freq = {}
+        agg = hashed.groupBy(*keys, "source", "bucket").agg(
+            F.count(F.lit(1)).alias("d"), F.min("tf").alias("tf_min"), F.max("tf").alias("tf_max"))
+        for r in agg.collect():
+            freq.setdefault(r[group] if group else None, {})[(r["source"], r["bucket"])] = \
+                (r["d"], r["tf_min"], r["tf_max"])
+        aggs = []
+        for i, c in enumerate(metric_columns):
+            aggs += [F.min(qcol(c).cast("double")).alias(f"_lo{i}"), F.max(qcol(c).cast("double")).alias(f"_hi{i}")]
+        ranges = {}
+        if aggs:
+            for r in df.groupBy(*keys).agg(*aggs).collect():
+                ranges[r[group] if group else None] = (
+                    [r[f"_lo{i}"] for i in range(len(metric_columns))],
+                    [r[f"_hi{i}"] for i in range(len(metric_columns))])
+        return counts, freq, ranges
+
+    @staticmethod
+    def fit(df: DataFrame, metric_columns, id_col: str = "record_id", buckets: int = BUCKETS) -> "FeatureModel":
+        """Fit on rows that already have complete metrics (see :func:`complete_rows`)."""
+        metric_columns = list(metric_columns)
+        counts, freq, ranges = FeatureModel._group_stats(df, metric_columns, None, id_col, buckets)
+        lo, hi = ranges.get(None, ([], []))
+        lo = [0.0 if v is None else v for v in lo] or [0.0] * len(metric_columns)
+        hi = [0.0 if v is None else v for v in hi] or [0.0] * len(metric_columns)
+        return FeatureModel.from_stats(counts.get(None, {}), freq.get(None, {}), lo, hi, metric_columns,
+                                       id_col, buckets)
+
+    @staticmethod
+    def fit_leave_one_out(df: DataFrame, group: str, metric_columns, id_col: str = "record_id",
+                          buckets: int = BUCKETS) -> dict:
+        """One model per group value, each fitted on the rows of all other groups.
+
+        The statistics are gathered per group in one pass and combined per
+        held-out group, so k models cost one set of aggregations, not k.
+        """
+        metric_columns = list(metric_columns)
+        counts, freq, ranges = FeatureModel._group_stats(df, metric_columns, group, id_col, buckets)
+        models = {}
+        for held in counts:
+            others = [g for g in counts if g != held]
+            merged_counts: dict = {}
+            for g in others:
+                for p, n in counts[g].items():
+                    merged_counts[p] = merged_counts.get(p, 0) + n
+            merged_freq: dict = {}
+            for g in others:
+                for key, (d, tmin, tmax) in freq.get(g, {}).items():
+                    if key in merged_freq:
+                        d0, mn, mx = merged_freq[key]
+                        merged_freq[key] = (d0 + d, min(mn, tmin), max(mx, tmax))
+                    else:
+                        merged_freq[key] = (d, tmin, tmax)
+            lo, hi = [], []
+            for i in range(len(metric_columns)):
+                los = [ranges[g][0][i] for g in others if g in ranges and ranges[g][0][i] is not None]
+                his = [ranges[g][1][i] for g in others if g in ranges and ranges[g][1][i] is not None]
+                lo.append(min(los) if los else 0.0)
+                hi.append(max(his) if his else 0.0)
+            models[held] = FeatureModel.from_stats(merged_counts, merged_freq, lo, hi, metric_columns, id_col, buckets)
+        return models
 
     def _project_vector(self) -> Column:
         k = len(self.projects)

@@ -98,3 +98,19 @@ def test_feature_model_scaling_and_unseen_values(spark):
     new = spark.createDataFrame([(9, "p9", "zz.Qq.neverSeen()V", "zz.Qq", 25, 2.0, 0)], df.schema)
     out = model.transform(new).collect()[0]["features"]
     assert out[:2] == [0.0, 0.0] and len(out) == model.width
+
+
+def test_leave_one_out_models_equal_direct_fits(spark):
+    from bugsight.plans.reports import cleaned_metrics
+    from tests.conftest import tables_dir
+    rows = fx.complete_rows(cleaned_metrics(spark, tables_dir("sf0.001")),
+                            fx.metric_feature_columns(cleaned_metrics(spark, tables_dir("sf0.001")))).cache()
+    cols = fx.metric_feature_columns(rows)
+    models = fx.FeatureModel.fit_leave_one_out(rows, "project", cols)
+    for held in sorted(models)[:3]:
+        direct = fx.FeatureModel.fit(rows.filter(F.col("project") != held), cols)
+        got = models[held]
+        assert got.projects == direct.projects and got.n_rows == direct.n_rows
+        for a, b in zip(got.mins + got.maxs + got.idf["long_name"] + got.idf["parent"],
+                        direct.mins + direct.maxs + direct.idf["long_name"] + direct.idf["parent"]):
+            assert a == pytest.approx(b)
