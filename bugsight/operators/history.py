@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugsight.functions.time import days_between, utc_month, utc_week_monday
+from bugsight.operators.joins import split_hot_join
 
 COMMIT_COLUMNS = ["commit_hash", "project", "committed_at", "ingested_at", "author_key",
                   "message", "files_changed", "parent_hashes"]
@@ -85,14 +86,15 @@ SNAPSHOT_COLUMNS = ["project", "long_name", "commit_hash", "committed_at", "reco
                     "loc", "mccc", "n_bugs"]
 
 
-def latest_method_snapshot(metrics: DataFrame, current_commits: DataFrame) -> DataFrame:
+def latest_method_snapshot(metrics: DataFrame, current_commits: DataFrame, hot=None) -> DataFrame:
     """Per (project, long_name): the row of the latest commit, ties by greatest record_id.
 
-    Rows whose commit is unknown are skipped.
+    Rows whose commit is unknown are skipped.  ``hot`` lists commits holding
+    many rows, which are joined by broadcast (see :mod:`bugsight.operators.joins`).
     """
     times = current_commits.select("commit_hash", "committed_at")
-    dated = metrics.select("project", "long_name", "commit_hash", "record_id", "loc", "mccc", "n_bugs") \
-        .join(times, "commit_hash", "inner")
+    rows = metrics.select("project", "long_name", "commit_hash", "record_id", "loc", "mccc", "n_bugs")
+    dated = split_hot_join(rows, times, "commit_hash", "inner", hot=hot)
     return latest_per_key(dated.select(*SNAPSHOT_COLUMNS), ["project", "long_name"],
                           ["committed_at", "record_id"])
 
@@ -103,14 +105,14 @@ def merge_snapshots(current: DataFrame, new: DataFrame) -> DataFrame:
     return latest_per_key(both, ["project", "long_name"], ["committed_at", "record_id"])
 
 
-def method_bug_history(metrics: DataFrame, current_commits: DataFrame) -> DataFrame:
+def method_bug_history(metrics: DataFrame, current_commits: DataFrame, hot=None) -> DataFrame:
     """Per (project, long_name): commits, buggy commits, bugs, first and last known commit time."""
     per = metrics.groupBy("project", "long_name", "commit_hash").agg(
         F.max(F.col("n_bugs") > 0).alias("_buggy"),
         F.sum("n_bugs").alias("_bugs"),
     )
     times = current_commits.select("commit_hash", "committed_at")
-    dated = per.join(times, "commit_hash", "left")
+    dated = split_hot_join(per, times, "commit_hash", "left", hot=hot)
     return dated.groupBy("project", "long_name").agg(
         F.count(F.lit(1)).alias("commits"),
         F.count_if(F.coalesce(F.col("_buggy"), F.lit(False))).cast("long").alias("buggy_commits"),
@@ -120,10 +122,10 @@ def method_bug_history(metrics: DataFrame, current_commits: DataFrame) -> DataFr
     )
 
 
-def orphan_rows(metrics: DataFrame, commits: DataFrame) -> DataFrame:
+def orphan_rows(metrics: DataFrame, commits: DataFrame, hot=None) -> DataFrame:
     """Metric rows whose commit_hash appears in no commit delivery (exact match)."""
     known = commits.select("commit_hash").distinct()
-    return metrics.join(known, "commit_hash", "left_anti")
+    return split_hot_join(metrics, known, "commit_hash", "left_anti", hot=hot)
 
 
 def orphan_summary(orphans: DataFrame) -> DataFrame:

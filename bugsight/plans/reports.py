@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bugsight.functions.columns import numeric_columns
 from bugsight.operators import cleaning, history, profiling
+from bugsight.operators.joins import hot_keys
 from bugsight.session import fresh_path, work_path
 from bugsight.sources import tables
 from bugsight.sources.versioned import commit_version, read_current
@@ -44,6 +45,11 @@ def current_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.latest_delivery(tables.commits(spark, tables_dir))
 
 
+def hot_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits holding at least 1% of the metric rows, found on a scan of one column."""
+    return hot_keys(tables.method_metrics(spark, tables_dir).select("commit_hash"), "commit_hash", 0.01)
+
+
 # -- profiling -----------------------------------------------------------------
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +208,7 @@ def latest_method_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every commit snapshot into the current per-method table kept for this source."""
     base = work_path(spark, "current", "method_snapshot", source_tag(tables_dir))
     mm = distinct_metrics(spark, tables_dir, ["project", "long_name", "commit_hash", "loc", "mccc", "n_bugs"])
-    fresh = history.latest_method_snapshot(mm, current_commits(spark, tables_dir))
+    fresh = history.latest_method_snapshot(mm, current_commits(spark, tables_dir), hot_commits(spark, tables_dir))
     current = read_current(spark, base)
     merged = fresh if current is None else history.merge_snapshots(current, fresh)
     return commit_version(spark, base, merged)
@@ -210,12 +216,13 @@ def latest_method_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def method_bug_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     mm = distinct_metrics(spark, tables_dir, ["project", "long_name", "commit_hash", "n_bugs"])
-    return history.method_bug_history(mm, current_commits(spark, tables_dir))
+    return history.method_bug_history(mm, current_commits(spark, tables_dir), hot_commits(spark, tables_dir))
 
 
 def orphan_metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write metric rows whose commit is unknown for review; return counts per project."""
-    orphans = history.orphan_rows(distinct_metrics(spark, tables_dir), tables.commits(spark, tables_dir))
+    orphans = history.orphan_rows(distinct_metrics(spark, tables_dir), tables.commits(spark, tables_dir),
+                                  hot_commits(spark, tables_dir))
     out = fresh_path(spark, "review", "orphan_metric_rows")
     orphans.write.mode("overwrite").parquet(out)
     return history.orphan_summary(spark.read.parquet(out))
