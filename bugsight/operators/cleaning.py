@@ -30,15 +30,14 @@ class Cleaned:
     dropped_columns: list[str]
 
 
-def clean_metrics(df: DataFrame, drop=CLEANING_DROPS, key=("record_id",)) -> Cleaned:
+def clean_metrics(df: DataFrame, drop=CLEANING_DROPS) -> Cleaned:
     """Remove repeated rows, then the listed columns (absent names are ignored).
 
     Deduplication happens first, so rows that differ only in a dropped column
-    both stay.  ``key`` names columns whose equality the table promises means
-    the rows are copies; pass None to compare whole rows.
+    both stay.
     """
     present = [c for c in drop if c in df.columns]
-    deduped = drop_duplicates(df, key)
+    deduped = drop_duplicates(df)
     rows = deduped.drop(*present)
     report = (
         df.select(F.lit(1).alias("_side"))

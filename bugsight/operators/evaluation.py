@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 
 
-def scored_rows(scores: DataFrame, key=("model_version", "record_id")) -> DataFrame:
-    """Stored scores with repeats removed and rows lacking label or probability skipped.
+SCORE_COLUMNS = ["model_version", "record_id", "label", "probability", "prediction"]
+
+
+def scored_rows(scores: DataFrame) -> DataFrame:
+    """Stored scores with repeated rows kept once and rows lacking label or probability skipped.
 
     Adds ``s``, the probability of the buggy class (element 1 of ``probability``).
-    ``key`` names columns whose equality means the rows are copies.
+    Rows equal in (model_version, record_id) are copies, so deduplicating the
+    columns used here equals deduplicating whole rows.
     """
-    deduped = scores.dropDuplicates(list(key))
-    kept = deduped.filter(F.col("label").isNotNull() & F.col("probability").isNotNull())
-    return kept.withColumn("s", F.element_at("probability", 2))
+    kept = scores.select(*SCORE_COLUMNS).filter(F.col("label").isNotNull() & F.col("probability").isNotNull())
+    return kept.distinct().withColumn("s", F.element_at("probability", 2))
 
 
 def score_groups(df: DataFrame, groups, score: str = "s", label: str = "label") -> DataFrame:

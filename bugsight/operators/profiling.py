@@ -71,9 +71,14 @@ def duplicate_count(df: DataFrame, key=None) -> DataFrame:
     return out.withColumn("duplicates", F.col("rows") - F.col("distinct_rows"))
 
 
-def drop_duplicates(df: DataFrame, key=None) -> DataFrame:
-    """Keep one row of each set of equal rows (see :func:`duplicate_count` for ``key``)."""
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+def drop_duplicates(df: DataFrame) -> DataFrame:
+    """Keep one row of each set of rows equal in every column.
+
+    A hash aggregate keyed by the whole row: partial aggregation removes
+    repeats inside each partition before the shuffle.  Narrow the columns
+    first (keeping an identifying column) to move fewer bytes.
+    """
+    return df.distinct()
 
 
 def group_totals(df: DataFrame, key: str, measure: str, n: int = 20,

@@ -28,17 +28,19 @@ def distinct_metrics(spark: SparkSession, tables_dir: str, cols=None) -> DataFra
     """method_metrics with repeated rows kept once, optionally narrowed to ``cols``.
 
     Narrowing happens before the deduplicating shuffle, so only the needed
-    columns travel.
+    columns travel.  record_id is always kept: the table promises that rows
+    with equal record_id are copies, so distinct narrowed rows are exactly
+    the distinct whole rows.
     """
     mm = tables.method_metrics(spark, tables_dir)
     if cols is not None:
         keep = list(dict.fromkeys([*METRICS_KEY, *cols]))
         mm = mm.select(*keep)
-    return profiling.drop_duplicates(mm, METRICS_KEY)
+    return profiling.drop_duplicates(mm)
 
 
 def cleaned_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_metrics(tables.method_metrics(spark, tables_dir), key=METRICS_KEY).rows
+    return cleaning.clean_metrics(tables.method_metrics(spark, tables_dir)).rows
 
 
 def current_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def metrics_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     The removal report (rows before and after, columns removed) is written
     beside it under ``_report``.
     """
-    cleaned = cleaning.clean_metrics(tables.method_metrics(spark, tables_dir), key=METRICS_KEY)
+    cleaned = cleaning.clean_metrics(tables.method_metrics(spark, tables_dir))
     out = fresh_path(spark, "tables", "metrics_cleaned")
     cleaned.rows.write.mode("overwrite").parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
@@ -235,3 +237,14 @@ def author_defect_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_commit_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.late_commit_deliveries(tables.commits(spark, tables_dir), late_after_days=1.0)
+
+
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+    """The first ``n`` metric rows by record_id: a quick look at the raw export."""
+    return tables.method_metrics(spark, tables_dir).orderBy("record_id").limit(n)
+
+
+def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct values of the project, commit, method and class columns (null counts as a value)."""
+    mm = tables.method_metrics(spark, tables_dir)
+    return profiling.distinct_counts(mm, ["project", "commit_hash", "long_name", "parent"])

@@ -42,7 +42,7 @@ def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_version_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores = tables.defect_scores(spark, tables_dir).dropDuplicates(["model_version", "record_id"])
+    scores = tables.defect_scores(spark, tables_dir).select(*ev.SCORE_COLUMNS).distinct()
     return ev.version_agreement(scores)
 
 

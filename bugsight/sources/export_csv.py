@@ -106,7 +106,7 @@ def classify_lines(lines: DataFrame, header: str = EXPORT_HEADER, columns=EXPORT
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Exact re-sent copies of a (file_name, line_no) count once."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    return lines.select("file_name", "line_no", "line").distinct()
 
 
 def parsed_rows(classified: DataFrame) -> DataFrame:
