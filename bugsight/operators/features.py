@@ -308,6 +308,10 @@ class FeatureModel:
             models[held] = FeatureModel.from_stats(merged_counts, merged_freq, lo, hi, metric_columns, id_col, buckets)
         return models
 
+    def constant_slots(self) -> list:
+        """Slots with one value over the fitted rows; they scale to 0.5 for every row."""
+        return [hi == lo for lo, hi in zip(self.mins, self.maxs)]
+
     def _project_vector(self) -> Column:
         k = len(self.projects)
         if k <= 1:
