@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugsight.functions.columns import any_missing, numeric_columns, qcol
-from bugsight.functions.text import drop_tokens, name_tokens
+from bugsight.functions.text import JVM_TYPE_TOKENS, NAME_DELIMITERS, drop_tokens, name_tokens
 from bugsight.session import read_marker, write_marker
 
 BUCKETS = 1000
@@ -180,12 +180,42 @@ class MetricScaler:
 # -- the full feature model --------------------------------------------------------------
 
 @dataclass
-class FeatureModel:
-    """Fitted layout and statistics of the defect feature vector.
+class Roles:
+    """Which columns play which part in the feature vector and the label."""
+
+    id_col: str = "record_id"
+    category: str = "project"
+    texts: tuple = ("long_name", "parent")
+    target: str = "n_bugs"
+    metrics: tuple | None = None
+    token_pattern: str = NAME_DELIMITERS
+    stop_tokens: tuple = tuple(JVM_TYPE_TOKENS)
 
-    Slots, in order: project one-hot (k - 1), ``buckets`` hashed long_name
-    TF-IDF, ``buckets`` hashed parent TF-IDF, then the metric columns; every
-    slot is min-max scaled with the fitted range.
+    def metric_columns(self, df: DataFrame) -> list:
+        if self.metrics is not None:
+            return list(self.metrics)
+        return numeric_columns(df, exclude=(self.id_col, self.target))
+
+
+def text_token_columns(df: DataFrame, roles: Roles) -> DataFrame:
+    """Adds ``<text>_tokens`` per text column, stop tokens removed."""
+    out = df
+    for col in roles.texts:
+        toks = name_tokens(qcol(col), roles.token_pattern)
+        out = out.withColumn(f"{col}_tokens", drop_tokens(toks, roles.stop_tokens))
+    return out
+
+
+@dataclass
+class FeatureModel:
+    """Fitted layout and statistics of a defect feature vector.
+
+    Slots, in order: the category one-hot (k - 1, the least frequent value
+    has no slot), ``buckets`` hashed TF-IDF slots per text column, then the
+    metric columns; every slot is min-max scaled with the fitted range
+    (0.5 where the range is empty).  Unseen categories and tokens add
+    nothing: they map to all-zero one-hot slots or to buckets whose scaled
+    value is constant.
     """
 
     projects: list
@@ -196,30 +226,44 @@ class FeatureModel:
     mins: list = field(default_factory=list)
     maxs: list = field(default_factory=list)
     id_col: str = "record_id"
+    category: str = "project"
+    texts: list = field(default_factory=lambda: ["long_name", "parent"])
+    token_pattern: str = NAME_DELIMITERS
+    stop_tokens: list = field(default_factory=lambda: list(JVM_TYPE_TOKENS))
+
+    @property
+    def roles(self) -> Roles:
+        return Roles(self.id_col, self.category, tuple(self.texts), "", tuple(self.metric_columns),
+                     self.token_pattern, tuple(self.stop_tokens))
 
     @property
     def width(self) -> int:
-        return max(len(self.projects) - 1, 0) + 2 * self.buckets + len(self.metric_columns)
+        return max(len(self.projects) - 1, 0) + len(self.texts) * self.buckets + len(self.metric_columns)
 
     def slot_names(self) -> list:
-        names = [f"project={p}" for p in self.projects[:-1]]
-        names += [f"long_name_bucket_{b}" for b in range(self.buckets)]
-        names += [f"parent_bucket_{b}" for b in range(self.buckets)]
+        names = [f"{self.category}={p}" for p in self.projects[:-1]]
+        for t in self.texts:
+            names += [f"{t}_bucket_{b}" for b in range(self.buckets)]
         return names + list(self.metric_columns)
 
+    def constant_slots(self) -> list:
+        """Slots with one value over the fitted rows; they scale to 0.5 for every row."""
+        return [hi == lo for lo, hi in zip(self.mins, self.maxs)]
+
     @staticmethod
-    def from_stats(counts: dict, freq: dict, metric_mins: list, metric_maxs: list, metric_columns,
-                   id_col: str = "record_id", buckets: int = BUCKETS) -> "FeatureModel":
+    def from_stats(counts: dict, freq: dict, metric_mins: list, metric_maxs: list, roles: Roles,
+                   metric_columns, buckets: int = BUCKETS) -> "FeatureModel":
         """Build a model from fitted statistics.
 
-        ``counts`` maps category to rows; ``freq`` maps (source, bucket) to
+        ``counts`` maps category to rows; ``freq`` maps (text, bucket) to
         (d, tf_min, tf_max) over the same rows.
         """
-        projects = sorted(counts, key=lambda p: (-counts[p], p))
+        cats = sorted(counts, key=lambda p: (-counts[p], p))
         n = sum(counts.values())
-        idf = {s: [0.0] * buckets for s in TEXT_SOURCES}
-        lo = {s: [0.0] * buckets for s in TEXT_SOURCES}
-        hi = {s: [0.0] * buckets for s in TEXT_SOURCES}
+        texts = list(roles.texts)
+        idf = {s: [0.0] * buckets for s in texts}
+        lo = {s: [0.0] * buckets for s in texts}
+        hi = {s: [0.0] * buckets for s in texts}
         for (source, b), (d, tf_min, tf_max) in freq.items():
             if d <= 0:
                 continue
@@ -227,27 +271,29 @@ class FeatureModel:
             idf[source][b] = w
             hi[source][b] = tf_max * w
             lo[source][b] = (tf_min * w) if d == n else 0.0
-        k = len(projects)
-        p_lo = [0.0 if counts[p] < n else 1.0 for p in projects[:-1]] if k > 1 else []
-        p_hi = [1.0 for _ in projects[:-1]] if k > 1 else []
-        mins = p_lo + lo["long_name"] + lo["parent"] + list(metric_mins)
-        maxs = p_hi + hi["long_name"] + hi["parent"] + list(metric_maxs)
-        return FeatureModel(projects, list(metric_columns), n, buckets, idf, mins, maxs, id_col)
+        k = len(cats)
+        p_lo = [0.0 if counts[p] < n else 1.0 for p in cats[:-1]] if k > 1 else []
+        p_hi = [1.0 for _ in cats[:-1]] if k > 1 else []
+        mins = p_lo + [v for s in texts for v in lo[s]] + [0.0 if v is None else v for v in metric_mins]
+        maxs = p_hi + [v for s in texts for v in hi[s]] + [0.0 if v is None else v for v in metric_maxs]
+        return FeatureModel(cats, list(metric_columns), n, buckets, idf, mins, maxs, roles.id_col,
+                            roles.category, texts, roles.token_pattern, list(roles.stop_tokens))
 
     @staticmethod
-    def _group_stats(df: DataFrame, metric_columns, group: str | None, id_col: str, buckets: int):
-        """Per group (or overall): row counts, per-bucket frequencies and metric ranges."""
+    def _group_stats(df: DataFrame, roles: Roles, metric_columns, group: str | None, buckets: int):
+        """Per group (or overall): category counts, per-bucket frequencies and metric ranges."""
         keys = [group] if group else []
+        cat = roles.category
         counts = {}
-        for r in df.groupBy(*keys, "project").agg(F.count(F.lit(1)).alias("n")).collect():
-            counts.setdefault(r[group] if group else None, {})[r["project"]] = r["n"]
-        cols = [qcol(id_col), "long_name", "parent"] + ([qcol(group)] if group else [])
-        toks = name_token_columns(df.select(*cols))
-        hashed = hashed_token_counts(toks, id_col, buckets=buckets)
+        for r in df.groupBy(*[qcol(k) for k in keys], qcol(cat)).agg(F.count(F.lit(1)).alias("_n")).collect():
+            counts.setdefault(r[group] if group else None, {})[r[cat]] = r["_n"]
+        cols = list(dict.fromkeys([roles.id_col, *roles.texts, *keys]))
+        toks = text_token_columns(df.select(*[qcol(c) for c in cols]), roles)
+        hashed = hashed_token_counts(toks, roles.id_col, sources=roles.texts, buckets=buckets)
         if group:
-            hashed = hashed.join(df.select(qcol(id_col), qcol(group)), id_col, "inner")
+            hashed = hashed.join(df.select(qcol(roles.id_col), qcol(group)), roles.id_col, "inner")
         freq = {}
-        agg = hashed.groupBy(*keys, "source", "bucket").agg(
+        agg = hashed.groupBy(*[qcol(k) for k in keys], "source", "bucket").agg(
             F.count(F.lit(1)).alias("d"), F.min("tf").alias("tf_min"), F.max("tf").alias("tf_max"))
         for r in agg.collect():
             freq.setdefault(r[group] if group else None, {})[(r["source"], r["bucket"])] = \
@@ -257,33 +303,34 @@ class FeatureModel:
             aggs += [F.min(qcol(c).cast("double")).alias(f"_lo{i}"), F.max(qcol(c).cast("double")).alias(f"_hi{i}")]
         ranges = {}
         if aggs:
-            for r in df.groupBy(*keys).agg(*aggs).collect():
+            for r in df.groupBy(*[qcol(k) for k in keys]).agg(*aggs).collect():
                 ranges[r[group] if group else None] = (
                     [r[f"_lo{i}"] for i in range(len(metric_columns))],
                     [r[f"_hi{i}"] for i in range(len(metric_columns))])
         return counts, freq, ranges
 
     @staticmethod
-    def fit(df: DataFrame, metric_columns, id_col: str = "record_id", buckets: int = BUCKETS) -> "FeatureModel":
+    def fit(df: DataFrame, metric_columns=None, roles: Roles | None = None,
+            buckets: int = BUCKETS) -> "FeatureModel":
         """Fit on rows that already have complete metrics (see :func:`complete_rows`)."""
-        metric_columns = list(metric_columns)
-        counts, freq, ranges = FeatureModel._group_stats(df, metric_columns, None, id_col, buckets)
-        lo, hi = ranges.get(None, ([], []))
-        lo = [0.0 if v is None else v for v in lo] or [0.0] * len(metric_columns)
-        hi = [0.0 if v is None else v for v in hi] or [0.0] * len(metric_columns)
-        return FeatureModel.from_stats(counts.get(None, {}), freq.get(None, {}), lo, hi, metric_columns,
-                                       id_col, buckets)
+        roles = roles or Roles()
+        metric_columns = list(metric_columns) if metric_columns is not None else roles.metric_columns(df)
+        counts, freq, ranges = FeatureModel._group_stats(df, roles, metric_columns, None, buckets)
+        lo, hi = ranges.get(None, ([0.0] * len(metric_columns), [0.0] * len(metric_columns)))
+        return FeatureModel.from_stats(counts.get(None, {}), freq.get(None, {}), lo, hi, roles,
+                                       metric_columns, buckets)
 
     @staticmethod
-    def fit_leave_one_out(df: DataFrame, group: str, metric_columns, id_col: str = "record_id",
+    def fit_leave_one_out(df: DataFrame, group: str, metric_columns=None, roles: Roles | None = None,
                           buckets: int = BUCKETS) -> dict:
         """One model per group value, each fitted on the rows of all other groups.
 
         The statistics are gathered per group in one pass and combined per
         held-out group, so k models cost one set of aggregations, not k.
         """
-        metric_columns = list(metric_columns)
-        counts, freq, ranges = FeatureModel._group_stats(df, metric_columns, group, id_col, buckets)
+        roles = roles or Roles()
+        metric_columns = list(metric_columns) if metric_columns is not None else roles.metric_columns(df)
+        counts, freq, ranges = FeatureModel._group_stats(df, roles, metric_columns, group, buckets)
         models = {}
         for held in counts:
             others = [g for g in counts if g != held]
@@ -305,19 +352,16 @@ class FeatureModel:
                 his = [ranges[g][1][i] for g in others if g in ranges and ranges[g][1][i] is not None]
                 lo.append(min(los) if los else 0.0)
                 hi.append(max(his) if his else 0.0)
-            models[held] = FeatureModel.from_stats(merged_counts, merged_freq, lo, hi, metric_columns, id_col, buckets)
+            models[held] = FeatureModel.from_stats(merged_counts, merged_freq, lo, hi, roles,
+                                                   metric_columns, buckets)
         return models
 
-    def constant_slots(self) -> list:
-        """Slots with one value over the fitted rows; they scale to 0.5 for every row."""
-        return [hi == lo for lo, hi in zip(self.mins, self.maxs)]
-
-    def _project_vector(self) -> Column:
+    def _category_vector(self) -> Column:
         k = len(self.projects)
         if k <= 1:
             return F.array().cast("array<double>")
         lookup = F.create_map(*[x for i, p in enumerate(self.projects) for x in (F.lit(p), F.lit(i))])
-        return one_hot_array(F.element_at(lookup, F.col("project")), k)
+        return one_hot_array(F.element_at(lookup, qcol(self.category)), k)
 
     def _tfidf_dense(self, df: DataFrame, source: str) -> DataFrame:
         hashed = _tf_vector(df, f"{source}_tokens", f"_{source}_tf", self.buckets)
@@ -328,12 +372,12 @@ class FeatureModel:
 
     def raw_features(self, df: DataFrame) -> DataFrame:
         """Adds ``features_raw``: the unscaled feature array."""
-        toks = name_token_columns(df)
-        for s in TEXT_SOURCES:
+        toks = text_token_columns(df, self.roles)
+        for s in self.texts:
             toks = self._tfidf_dense(toks, s)
         metrics = F.array(*[qcol(c).cast("double") for c in self.metric_columns])
-        raw = F.concat(self._project_vector(), F.col("_long_name_tfidf"), F.col("_parent_tfidf"), metrics)
-        drop = [f"{s}_tokens" for s in TEXT_SOURCES] + [f"_{s}_tfidf" for s in TEXT_SOURCES]
+        raw = F.concat(self._category_vector(), *[F.col(f"_{s}_tfidf") for s in self.texts], metrics)
+        drop = [f"{s}_tokens" for s in self.texts] + [f"_{s}_tfidf" for s in self.texts]
         return toks.withColumn("features_raw", raw).drop(*drop)
 
     def transform(self, df: DataFrame, out: str = "features") -> DataFrame:

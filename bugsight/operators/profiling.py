@@ -177,6 +177,15 @@ def zero_columns(df: DataFrame) -> DataFrame:
     return _rows_of(counted, structs).filter("_all_zero").drop("_all_zero")
 
 
+def drop_zero_columns(df: DataFrame, keep=()) -> DataFrame:
+    """Drop the numeric columns that are 0 in every row, except those in ``keep``.
+
+    One aggregate finds them; only their names reach the driver.
+    """
+    names = [r["column_name"] for r in zero_columns(df).collect() if r["column_name"] not in set(keep)]
+    return df.drop(*names)
+
+
 def _distinct_text(name: str, dtype: T.DataType) -> Column:
     """Text that is equal exactly when values are equal (NaN one value, -0.0 = 0.0)."""
     c = qcol(name)
