@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
+BUCKETS = 256
 
 
 SCORE_COLUMNS = ["model_version", "record_id", "label", "probability", "prediction"]
@@ -39,16 +39,37 @@ def score_groups(df: DataFrame, groups, score: str = "s", label: str = "label")
 
 
 def _score_bucket(s: Column, buckets: int) -> Column:
-    """Monotone bucket of a score in [0, 1]; scores outside are clamped."""
+    """Monotone equal-width bucket of a score in [0, 1]; scores outside are clamped."""
     b = F.floor(s * F.lit(buckets)).cast("int")
     return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1))
 
 
+def _quantile_buckets(sg: DataFrame, groups, buckets: int) -> DataFrame:
+    """Adds ``_b``: the number of a group's approximate score quantiles below the score.
+
+    Cut points come from the distinct scores of each group, so every bucket
+    holds about 1/buckets of them however the scores crowd together; the
+    cut table has ``buckets`` values per group.  Equal scores share a bucket
+    and the bucket index never decreases with the score.
+    """
+    g = list(groups)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sg.groupBy(*g).agg(F.percentile_approx("s", probs, 4 * buckets).alias("_cuts"))
+    return sg.join(cuts, g, "inner") \
+        .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("s")))).drop("_cuts")
+
+
 def cumulative_by_score(sg: DataFrame, groups, buckets: int = BUCKETS) -> DataFrame:
     """Adds, per group in descending score order: ``cum_pos``/``cum_neg`` (rows with
-    score >= s) and ``point`` (1 for the highest distinct score)."""
+    score >= s) and ``point`` (1 for the highest distinct score).
+
+    Running sums are taken inside quantile buckets of the distinct scores,
+    and each bucket adds the totals of the buckets above it.
+    """
     g = list(groups)
-    with_b = sg.withColumn("_b", _score_bucket(F.col("s"), buckets))
+    if not g:
+        return cumulative_by_score(sg.withColumn("_all", F.lit(0)), ["_all"], buckets).drop("_all")
+    with_b = _quantile_buckets(sg, g, buckets)
     per_bucket = with_b.groupBy(*g, "_b").agg(
         F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"), F.count(F.lit(1)).alias("_bk"))
     above = Window.partitionBy(*g).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
