@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bugsight.sources import export_csv, tables
-from bugsight.session import fresh_path
+from bugsight.session import fresh_path, read_marker, write_marker
 
 
 def ingest_export_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Parse lines, write ``out/parsed`` and ``out/quarantine`` (overwriting), return parsed.
+    """Parse lines and commit the parsed and quarantined rows as a new version under ``out``.
 
-    Re-running on the same lines rewrites the same two tables, so no row is
-    ever added twice.
+    Each run writes a new version folder and then moves ``out/_CURRENT`` to
+    it, so re-running on the same lines replaces the current tables instead
+    of adding rows, and nothing written before is removed.  Returns the
+    current parsed table.
     """
     classified = export_csv.classify_lines(export_csv.distinct_lines(lines)).cache()
+    version = f"v{uuid.uuid4().hex[:12]}"
     try:
-        export_csv.parsed_rows(classified).write.mode("overwrite").parquet(f"{out}/parsed")
-        export_csv.quarantine_rows(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
+        export_csv.parsed_rows(classified).write.mode("errorifexists").parquet(f"{out}/{version}/parsed")
+        export_csv.quarantine_rows(classified).write.mode("errorifexists").parquet(f"{out}/{version}/quarantine")
     finally:
         classified.unpersist()
-    return spark.read.parquet(f"{out}/parsed")
+    write_marker(spark, f"{out}/_CURRENT", version)
+    return parsed(spark, out)
+
+
+def parsed(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/{read_marker(spark, f'{out}/_CURRENT').strip()}/parsed")
+
+
+def quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/{read_marker(spark, f'{out}/_CURRENT').strip()}/quarantine")
 
 
 def metrics_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def metrics_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of every column, written as a report table and returned from it."""
     report = profiling.profile(tables.method_metrics(spark, tables_dir))
     out = fresh_path(spark, "reports", "metrics_profile")
-    report.coalesce(1).write.mode("overwrite").parquet(out)
+    report.coalesce(1).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -160,7 +160,7 @@ def metrics_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cleaned = cleaning.clean_metrics(tables.method_metrics(spark, tables_dir))
     out = fresh_path(spark, "tables", "metrics_cleaned")
-    cleaned.rows.write.mode("overwrite").parquet(f"{out}/rows")
+    cleaned.rows.write.mode("errorifexists").parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
     report = written.agg(F.count(F.lit(1)).alias("rows_after")).select(
         F.lit(tables.method_metrics(spark, tables_dir).count()).cast("long").alias("rows_before"),
@@ -168,7 +168,7 @@ def metrics_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(len(cleaned.dropped_columns)).alias("columns_removed"),
         F.lit(",".join(cleaned.dropped_columns)).alias("removed"),
     )
-    report.coalesce(1).write.mode("overwrite").parquet(f"{out}/_report")
+    report.coalesce(1).write.mode("errorifexists").parquet(f"{out}/_report")
     return written
 
 
@@ -226,7 +226,7 @@ def orphan_metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     orphans = history.orphan_rows(distinct_metrics(spark, tables_dir), tables.commits(spark, tables_dir),
                                   hot_commits(spark, tables_dir))
     out = fresh_path(spark, "review", "orphan_metric_rows")
-    orphans.write.mode("overwrite").parquet(out)
+    orphans.write.mode("errorifexists").parquet(out)
     return history.orphan_summary(spark.read.parquet(out))
 
 

@@ -60,7 +60,7 @@ def defect_scores_evaluation_report(spark: SparkSession, tables_dir: str) -> Dat
         "model_version", "rows", "tn", "fp", "fn", "tp", "accuracy", "weighted_precision",
         "weighted_recall", "weighted_f1", "roc_auc")
     out = fresh_path(spark, "reports", "defect_scores_evaluation")
-    report.coalesce(1).write.mode("overwrite").parquet(out)
+    report.coalesce(1).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

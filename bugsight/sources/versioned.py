@@ -1,15 +1,18 @@
 """Current-version tables for upserts without a table format.
 
-A table at ``base`` is a series of immutable Parquet versions ``base/v<n>``;
-the file ``base/_CURRENT`` names the committed one.  A merge reads the
-current version, writes the merged result as the next version and only
-then moves the pointer, so a failed merge leaves the previous version in
-place and readers never see a half-written table.  Writing the same
-version number again (a retried batch) overwrites only that version.
+A table at ``base`` is a series of immutable Parquet folders
+``base/v<n>-<attempt>``; the file ``base/_CURRENT`` names the committed one.
+A merge reads the current version, writes the merged result into a new
+folder and only then moves the pointer, so a failed merge leaves the
+previous version in place and readers never see a half-written table.  A
+retried merge writes a new attempt folder; nothing already written is
+overwritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bugsight.session import read_marker, write_marker
@@ -17,14 +20,19 @@ from bugsight.session import read_marker, write_marker
 _POINTER = "_CURRENT"
 
 
-def current_version(spark: SparkSession, base: str) -> int | None:
+def _pointer(spark: SparkSession, base: str) -> str | None:
     text = read_marker(spark, f"{base}/{_POINTER}")
-    return int(text.strip()) if text and text.strip() else None
+    return text.strip() if text and text.strip() else None
+
+
+def current_version(spark: SparkSession, base: str) -> int | None:
+    name = _pointer(spark, base)
+    return None if name is None else int(name.split("-")[0][1:])
 
 
 def read_current(spark: SparkSession, base: str) -> DataFrame | None:
-    v = current_version(spark, base)
-    return None if v is None else spark.read.parquet(f"{base}/v{v}")
+    name = _pointer(spark, base)
+    return None if name is None else spark.read.parquet(f"{base}/{name}")
 
 
 def commit_version(spark: SparkSession, base: str, df: DataFrame, version: int | None = None) -> DataFrame:
@@ -32,7 +40,7 @@ def commit_version(spark: SparkSession, base: str, df: DataFrame, version: int |
     if version is None:
         cur = current_version(spark, base)
         version = 0 if cur is None else cur + 1
-    path = f"{base}/v{version}"
-    df.write.mode("overwrite").parquet(path)
-    write_marker(spark, f"{base}/{_POINTER}", str(version))
-    return spark.read.parquet(path)
+    name = f"v{version}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    write_marker(spark, f"{base}/{_POINTER}", name)
+    return spark.read.parquet(f"{base}/{name}")
