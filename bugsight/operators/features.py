@@ -17,7 +17,8 @@ import json
 import math
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -137,11 +138,15 @@ def _array_literal(values) -> Column:
 
 
 def min_max_scale_array(values: Column, mins, maxs) -> Column:
-    """Per slot (x - min) / (max - min); a constant slot (max = min) gives 0.5."""
-    lo = _array_literal(mins)
-    span = _array_literal([(b - a) for a, b in zip(mins, maxs)])
-    shifted = F.zip_with(values, lo, lambda x, m: x - m)
-    return F.zip_with(shifted, span, lambda d, r: F.when(r == 0, F.lit(0.5)).otherwise(d / r))
+    """Per slot (x - min) / (max - min); a constant slot (max = min) gives 0.5.
+
+    The fitted minima and spans travel as one literal array of pairs, so the
+    scaling is a single pass over each row's array.
+    """
+    pairs = json.dumps([{"m": float(a), "r": float(b - a)} for a, b in zip(mins, maxs)])
+    fitted = F.from_json(F.lit(pairs), "array<struct<m:double,r:double>>")
+    return F.zip_with(values, fitted,
+                      lambda x, p: F.when(p["r"] == 0, F.lit(0.5)).otherwise((x - p["m"]) / p["r"]))
 
 
 @dataclass
@@ -285,8 +290,15 @@ class FeatureModel:
         keys = [group] if group else []
         cat = roles.category
         counts = {}
-        for r in df.groupBy(*[qcol(k) for k in keys], qcol(cat)).agg(F.count(F.lit(1)).alias("_n")).collect():
-            counts.setdefault(r[group] if group else None, {})[r[cat]] = r["_n"]
+        range_parts: dict = {}
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        for i, c in enumerate(metric_columns):
+            aggs += [F.min(qcol(c).cast("double")).alias(f"_lo{i}"), F.max(qcol(c).cast("double")).alias(f"_hi{i}")]
+        for r in df.groupBy(*[qcol(k) for k in keys], qcol(cat)).agg(*aggs).collect():
+            g = r[group] if group else None
+            counts.setdefault(g, {})[r[cat]] = r["_n"]
+            range_parts.setdefault(g, []).append(
+                ([r[f"_lo{i}"] for i in range(len(metric_columns))], [r[f"_hi{i}"] for i in range(len(metric_columns))]))
         cols = list(dict.fromkeys([roles.id_col, *roles.texts, *keys]))
         toks = text_token_columns(df.select(*[qcol(c) for c in cols]), roles)
         hashed = hashed_token_counts(toks, roles.id_col, sources=roles.texts, buckets=buckets)
@@ -298,15 +310,14 @@ class FeatureModel:
         for r in agg.collect():
             freq.setdefault(r[group] if group else None, {})[(r["source"], r["bucket"])] = \
                 (r["d"], r["tf_min"], r["tf_max"])
-        aggs = []
-        for i, c in enumerate(metric_columns):
-            aggs += [F.min(qcol(c).cast("double")).alias(f"_lo{i}"), F.max(qcol(c).cast("double")).alias(f"_hi{i}")]
+        def fold(values, pick):
+            present = [v for v in values if v is not None]
+            return pick(present) if present else None
+
         ranges = {}
-        if aggs:
-            for r in df.groupBy(*[qcol(k) for k in keys]).agg(*aggs).collect():
-                ranges[r[group] if group else None] = (
-                    [r[f"_lo{i}"] for i in range(len(metric_columns))],
-                    [r[f"_hi{i}"] for i in range(len(metric_columns))])
+        for g, parts in range_parts.items():
+            ranges[g] = ([fold([lo[i] for lo, _ in parts], min) for i in range(len(metric_columns))],
+                         [fold([hi[i] for _, hi in parts], max) for i in range(len(metric_columns))])
         return counts, freq, ranges
 
     @staticmethod
@@ -364,11 +375,16 @@ class FeatureModel:
         return one_hot_array(F.element_at(lookup, qcol(self.category)), k)
 
     def _tfidf_dense(self, df: DataFrame, source: str) -> DataFrame:
+        """Hashed term counts times the fitted IDF weights, as a dense array.
+
+        The weighting runs on the sparse count vector (Spark ML's element-wise
+        product), so only the row's non-zero buckets are multiplied.
+        """
         hashed = _tf_vector(df, f"{source}_tokens", f"_{source}_tf", self.buckets)
-        dense = vector_to_array(F.col(f"_{source}_tf"), "float64")
-        weights = _array_literal(self.idf[source])
-        return hashed.withColumn(f"_{source}_tfidf", F.zip_with(dense, weights, lambda t, w: t * w)) \
-            .drop(f"_{source}_tf")
+        weighted = ElementwiseProduct(scalingVec=Vectors.dense(self.idf[source]),
+                                      inputCol=f"_{source}_tf", outputCol=f"_{source}_w").transform(hashed)
+        return weighted.withColumn(f"_{source}_tfidf", vector_to_array(F.col(f"_{source}_w"), "float64")) \
+            .drop(f"_{source}_tf", f"_{source}_w")
 
     def raw_features(self, df: DataFrame) -> DataFrame:
         """Adds ``features_raw``: the unscaled feature array."""
