@@ -100,3 +100,66 @@ def test_approximate_jobs_within_bounds(spark):
         hi = len(values) - 1 - values[::-1].index(v)
         target = p * len(values)
         assert lo - 0.01 * len(values) <= target <= hi + 1 + 0.01 * len(values)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_value_counts_match_python(spark, scale):
+    import pyarrow.parquet as pq
+    folder = tables_dir(scale)
+    table = pq.read_table(f"{folder}/method_metrics.parquet")
+    got = {}
+    for r in reports.value_counts(spark, folder).collect():
+        got.setdefault(r["column_name"], []).append((r["rank"], r["value_text"], r["count"]))
+    for name in table.column_names:
+        values = table.column(name).to_pylist()
+        counts = {}
+        for v in values:
+            if v is None:
+                key = None
+            elif isinstance(v, float):
+                key = plain(0.0 if v == 0 else v)
+            else:
+                key = str(v)
+            counts[key] = counts.get(key, 0) + 1
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, (kv[0] or "").encode("utf-8")))
+        want = [(i + 1, k, c) for i, (k, c) in enumerate(ranked[:20])]
+        assert sorted(got[name]) == want, name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profile_report_matches_python(spark, scale):
+    import statistics
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    folder = tables_dir(scale)
+    table = pq.read_table(f"{folder}/method_metrics.parquet")
+    got = {r["column_name"]: r for r in reports.metrics_profile_report(spark, folder).collect()}
+    n = table.num_rows
+    for pos, name in enumerate(table.column_names, start=1):
+        r = got[name]
+        values = table.column(name).to_pylist()
+        present = [v for v in values if v is not None]
+        is_str = pa.types.is_string(table.schema.field(name).type)
+        assert r["position"] == pos and r["rows"] == n and r["nulls"] == n - len(present)
+        nans = [v for v in present if isinstance(v, float) and math.isnan(v)]
+        assert r["nans"] == len(nans)
+        assert r["empties"] == (sum(1 for v in present if v == "") if is_str else 0)
+        keys = {("NaN" if isinstance(v, float) and math.isnan(v) else (0.0 if v == 0 and not is_str else v))
+                for v in present}
+        assert r["distinct_values"] == len(keys) + (1 if len(present) < n else 0)
+        if is_str:
+            assert r["zeros"] == 0 and r["mean"] is None
+            assert (r["min_text"], r["max_text"]) == ((min(present), max(present)) if present else (None, None))
+            continue
+        assert r["zeros"] == sum(1 for v in present if v == 0)
+        nums = [float(v) for v in present if not (isinstance(v, float) and math.isnan(v))]
+        if nans:
+            assert math.isnan(r["mean"]) and math.isnan(r["max_num"])
+        elif nums:
+            assert r["mean"] == pytest.approx(statistics.fmean(nums), rel=1e-9)
+            assert r["max_num"] == max(nums)
+            if len(nums) > 1:
+                assert r["stddev"] == pytest.approx(statistics.stdev(nums), rel=1e-6)
+        if nums:
+            assert r["min_num"] == min(nums)
