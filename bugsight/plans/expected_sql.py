@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state exactly.
+"""Expected-result SQL for the jobs whose result plain SQL can state exactly.
 
 Each ``<job>.sql`` file beside the job modules computes, over tables
 registered as views under their own names, what the job of that name
@@ -12,5 +12,5 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}

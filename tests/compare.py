@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference results."""
+"""Order-insensitive comparison of Spark results with results computed by DuckDB."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def assert_same_rows(spark_df, expected_cols, expected_rows, rel=1e-9):
                 assert a == b, f"{g} != {w}"
 
 
-def run_reference(con, sql: str):
+def run_sql(con, sql: str):
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, res.fetchall()

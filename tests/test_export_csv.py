@@ -15,7 +15,7 @@ INT = re.compile(r"^[+-]?[0-9]+$")
 DEC = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 
-def reference_parse(line_no: int, line: str):
+def plain_parse(line_no: int, line: str):
     """(status, values) for one line, written without Spark."""
     text = line[:-1] if line.endswith("\r") else line
     if line_no == 0:
@@ -53,7 +53,7 @@ def test_parse_matches_python_csv(spark, scale):
     src = pd.read_parquet(f"{tables_dir(scale)}/metric_export_lines.parquet").drop_duplicates(["file_name", "line_no"])
     want = {}
     for f, n, line in src[["file_name", "line_no", "line"]].itertuples(index=False):
-        want[(f, n)] = reference_parse(n, line)
+        want[(f, n)] = plain_parse(n, line)
     assert len(got) == len(want)
     names = [name for _, name, _ in ec.EXPORT_COLUMNS]
     for row in got.itertuples(index=False):
