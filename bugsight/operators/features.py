@@ -17,7 +17,7 @@ import json
 import math
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -402,6 +402,47 @@ class FeatureModel:
         return raw.withColumn(out, min_max_scale_array(F.col("features_raw"), self.mins, self.maxs)) \
             .drop("features_raw")
 
+    def forest_vector(self, df: DataFrame, out: str = "features_vec") -> DataFrame:
+        """Adds ``out``: the scaled features as a compact vector for the forest.
+
+        Slots that are constant over the fitted rows are 0 here (they scale to
+        0.5 for every row, and a tree can never split on them).  Every other
+        one-hot and text slot has a fitted minimum of 0, so its scaled value
+        is the term count times idf / span: one element-wise product on the
+        sparse count vector.  Metric slots are scalar expressions.  All of it
+        runs as JVM vector code, and the result stays sparse.  Values agree
+        with :meth:`transform` up to floating-point rounding.  Vector sizes
+        are declared, so it also works on streaming rows.
+        """
+        k = max(len(self.projects) - 1, 0)
+        const = self.constant_slots()
+        span = [hi - lo for lo, hi in zip(self.mins, self.maxs)]
+        staged = text_token_columns(df, self.roles)
+        parts = []
+        if k:
+            onehot = self._category_vector()
+            staged = staged.withColumn("_cat_vec", array_to_vector(
+                F.zip_with(onehot, _array_literal([0.0 if c else 1.0 for c in const[:k]]), lambda x, m: x * m)))
+            staged = VectorSizeHint(inputCol="_cat_vec", size=k).transform(staged)
+            parts.append("_cat_vec")
+        for t_i, t in enumerate(self.texts):
+            start = k + t_i * self.buckets
+            weights = [0.0 if const[start + b] else self.idf[t][b] / span[start + b] for b in range(self.buckets)]
+            staged = _tf_vector(staged, f"{t}_tokens", f"_{t}_tf", self.buckets)
+            staged = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol=f"_{t}_tf",
+                                        outputCol=f"_{t}_vec").transform(staged)
+            staged = VectorSizeHint(inputCol=f"_{t}_vec", size=self.buckets).transform(staged)
+            parts.append(f"_{t}_vec")
+        base = k + len(self.texts) * self.buckets
+        for i, c in enumerate(self.metric_columns):
+            j = base + i
+            value = F.lit(0.0) if const[j] else (qcol(c).cast("double") - F.lit(self.mins[j])) / F.lit(span[j])
+            staged = staged.withColumn(f"_m{i}", value)
+            parts.append(f"_m{i}")
+        assembled = VectorAssembler(inputCols=parts, outputCol=out).transform(staged)
+        helper = [f"{t}_tokens" for t in self.texts] + [f"_{t}_tf" for t in self.texts] + parts
+        return assembled.drop(*helper)
+
     def save(self, spark: SparkSession, path: str) -> None:
         write_marker(spark, path, json.dumps(asdict(self)))
 

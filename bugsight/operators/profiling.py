@@ -259,6 +259,41 @@ def profile(df: DataFrame) -> DataFrame:
     )
 
 
+def summary_stats(df: DataFrame, cols=None) -> DataFrame:
+    """A typed ``describe``: per column non-null count, mean, sample deviation, minimum and maximum.
+
+    Numeric columns give numbers (NaN propagates into mean, deviation and
+    maximum); string columns give code-point minimum and maximum only.  One
+    aggregate computes every column.
+    """
+    fields = [f for f in df.schema.fields if cols is None or f.name in set(cols)]
+    aggs, structs = [], []
+    for i, f in enumerate(fields):
+        c, k = qcol(f.name), f"_{i}"
+        numeric = is_numeric_type(f.dataType)
+        is_str = isinstance(f.dataType, T.StringType)
+        none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
+        aggs += [
+            F.count(c).alias(k + "n"),
+            (F.avg(c.cast("double")) if numeric else none_d).alias(k + "mean"),
+            (F.stddev_samp(c.cast("double")) if numeric else none_d).alias(k + "sd"),
+            (F.min(c.cast("double")) if numeric else none_d).alias(k + "min"),
+            (F.max(c.cast("double")) if numeric else none_d).alias(k + "max"),
+            (F.min(c) if is_str else none_s).alias(k + "mint"),
+            (F.max(c) if is_str else none_s).alias(k + "maxt"),
+        ]
+        structs.append(F.struct(
+            F.lit(f.name).alias("column_name"), F.col(k + "n").alias("count"), F.col(k + "mean").alias("mean"),
+            F.col(k + "sd").alias("stddev"), F.col(k + "min").alias("min_num"), F.col(k + "max").alias("max_num"),
+            F.col(k + "mint").alias("min_text"), F.col(k + "maxt").alias("max_text"),
+        ))
+    if not aggs:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, count bigint, mean double, stddev double, min_num double, "
+                "max_num double, min_text string, max_text string")
+    return _rows_of(df.agg(*aggs), structs)
+
+
 def approx_distinct(df: DataFrame, cols, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct non-null values per column."""
     aggs = [F.approx_count_distinct(qcol(c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)]

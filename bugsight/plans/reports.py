@@ -244,6 +244,11 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame
     return tables.method_metrics(spark, tables_dir).orderBy("record_id").limit(n)
 
 
+def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation and range of every column of the metrics table, in one scan."""
+    return profiling.summary_stats(tables.method_metrics(spark, tables_dir))
+
+
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct values of the project, commit, method and class columns (null counts as a value)."""
     mm = tables.method_metrics(spark, tables_dir)

@@ -114,3 +114,19 @@ def test_leave_one_out_models_equal_direct_fits(spark):
         for a, b in zip(got.mins + got.maxs + got.idf["long_name"] + got.idf["parent"],
                         direct.mins + direct.maxs + direct.idf["long_name"] + direct.idf["parent"]):
             assert a == pytest.approx(b)
+
+
+def test_forest_vector_matches_scaled_array_with_constants_zeroed(spark):
+    from bugsight.plans.reports import cleaned_metrics
+    from tests.conftest import tables_dir
+    rows = fx.complete_rows(cleaned_metrics(spark, tables_dir("sf0.001")),
+                            fx.metric_feature_columns(cleaned_metrics(spark, tables_dir("sf0.001"))))
+    model = fx.FeatureModel.fit(rows, fx.metric_feature_columns(rows))
+    const = model.constant_slots()
+    dense = {r["record_id"]: r["features"] for r in model.transform(rows).select("record_id", "features").collect()}
+    vecs = {r["record_id"]: r["features_vec"].toArray() for r in
+            model.forest_vector(rows).select("record_id", "features_vec").collect()}
+    assert dense.keys() == vecs.keys()
+    for key, arr in dense.items():
+        want = [0.0 if c else x for x, c in zip(arr, const)]
+        assert vecs[key].tolist() == pytest.approx(want, rel=1e-12, abs=1e-15)

@@ -163,3 +163,14 @@ def test_profile_report_matches_python(spark, scale):
                 assert r["stddev"] == pytest.approx(statistics.stdev(nums), rel=1e-6)
         if nums:
             assert r["min_num"] == min(nums)
+
+
+def test_summary_stats_agree_with_profile(spark):
+    folder = tables_dir("sf0.001")
+    prof = {r["column_name"]: r for r in reports.metrics_profile_report(spark, folder).collect()}
+    for r in reports.summary_stats(spark, folder).collect():
+        p = prof[r["column_name"]]
+        assert r["count"] == p["rows"] - p["nulls"]
+        for a, b in ((r["mean"], p["mean"]), (r["min_num"], p["min_num"]), (r["max_num"], p["max_num"]),
+                     (r["min_text"], p["min_text"]), (r["max_text"], p["max_text"])):
+            assert (a is None and b is None) or a == b or (isinstance(a, float) and math.isnan(a) and math.isnan(b))
