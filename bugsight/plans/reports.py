@@ -14,6 +14,10 @@ from bugsight.session import fresh_path, work_path
 from bugsight.sources import tables
 from bugsight.sources.versioned import commit_version, read_current
 
+# Folder of the current-state tables kept across runs; the suffix names the
+# storage layout, so tables written in another layout are never read.
+CURRENT_TABLES = "current-v2"
+
 # method_metrics promises that rows with equal record_id are copies, so
 # repeats are found by record_id alone instead of hashing every column.
 METRICS_KEY = ("record_id",)
@@ -188,7 +192,7 @@ def class_balance_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commit_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all deliveries into the current commits table kept for this source."""
-    base = work_path(spark, "current", "commits", source_tag(tables_dir))
+    base = work_path(spark, CURRENT_TABLES, "commits", source_tag(tables_dir))
     deliveries = tables.commits(spark, tables_dir)
     current = read_current(spark, base)
     merged = history.latest_delivery(deliveries) if current is None \
@@ -208,7 +212,7 @@ def monthly_defect_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_method_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every commit snapshot into the current per-method table kept for this source."""
-    base = work_path(spark, "current", "method_snapshot", source_tag(tables_dir))
+    base = work_path(spark, CURRENT_TABLES, "method_snapshot", source_tag(tables_dir))
     mm = distinct_metrics(spark, tables_dir, ["project", "long_name", "commit_hash", "loc", "mccc", "n_bugs"])
     fresh = history.latest_method_snapshot(mm, current_commits(spark, tables_dir), hot_commits(spark, tables_dir))
     current = read_current(spark, base)

@@ -11,6 +11,7 @@ overwritten or removed.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,14 @@ from bugsight.session import read_marker, write_marker
 _POINTER = "_CURRENT"
 
 
+_NAME = re.compile(r"^v[0-9]+-[0-9a-f]{8}$")
+
+
 def _pointer(spark: SparkSession, base: str) -> str | None:
+    """The committed version folder, or None when there is none (or the pointer is not ours)."""
     text = read_marker(spark, f"{base}/{_POINTER}")
-    return text.strip() if text and text.strip() else None
+    name = text.strip() if text else ""
+    return name if _NAME.match(name) else None
 
 
 def current_version(spark: SparkSession, base: str) -> int | None:
