@@ -30,6 +30,35 @@ def _rows_of(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
     return agg_row.select(F.inline(F.array(*structs)))
 
 
+def _numeric_long(df: DataFrame, names) -> DataFrame:
+    """(column_name, _pos, v) rows: every numeric cell as a double, nulls kept.
+
+    Per-column statistics are then one grouped aggregate with a few
+    functions, which stays inside whole-stage code generation; one row with
+    hundreds of aggregate outputs would exceed the generated-code field
+    limit and run row by row.
+    """
+    fields = {f.name: (i, f.dataType) for i, f in enumerate(df.schema.fields)}
+    cells = [F.struct(F.lit(n).alias("column_name"), F.lit(fields[n][0]).alias("_pos"),
+                      qcol(n).cast("double").alias("v")) for n in names]
+    return df.select(F.inline(F.array(*cells)))
+
+
+def _string_stats(df: DataFrame, names) -> DataFrame:
+    """Per string column: nulls, empties and code-point minimum and maximum (one small aggregate)."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    structs = []
+    for i, n in enumerate(names):
+        c = qcol(n)
+        aggs += [F.count_if(c.isNull()).cast("long").alias(f"_n{i}"), F.count_if(c == "").cast("long").alias(f"_e{i}"),
+                 F.count(c).alias(f"_c{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+        structs.append(F.struct(F.lit(n).alias("column_name"), F.col("_rows").alias("rows"),
+                                F.col(f"_n{i}").alias("nulls"), F.col(f"_e{i}").alias("empties"),
+                                F.col(f"_c{i}").alias("count"),
+                                F.col(f"_lo{i}").alias("min_text"), F.col(f"_hi{i}").alias("max_text")))
+    return _rows_of(df.agg(*aggs), structs)
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """One row per column: position, name, type, the table's row and column counts."""
     fields = df.schema.fields
@@ -204,6 +233,161 @@ def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
     return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
 
 
+def profile(df: DataFrame) -> DataFrame:
+    """One row per column: nulls, NaN, empties, zeros, distinct values, range, mean, deviation.
+
+    Numeric statistics are over non-null values; any NaN makes mean, deviation
+    and maximum NaN.  Strings get code-point minimum and maximum instead.
+    Numeric columns are profiled in long form with one grouped aggregate,
+    string columns with one small aggregate, and distinct values with one
+    aggregation over (column, value) pairs.
+    """
+    fields = df.schema.fields
+    info = {f.name: (i + 1, f.dataType) for i, f in enumerate(fields)}
+    numeric = [f.name for f in fields if is_numeric_type(f.dataType)]
+    strings = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
+    parts = []
+    if numeric:
+        long = _numeric_long(df, numeric)
+        v = F.col("v")
+        per = long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(v.isNull()).cast("long").alias("nulls"),
+            F.count_if(F.isnan(v)).cast("long").alias("nans"),
+            F.count_if(v == 0).cast("long").alias("zeros"),
+            F.min(v).alias("min_num"), F.max(v).alias("max_num"),
+            F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"))
+        parts.append(per.select("column_name", "rows", "nulls", "nans", F.lit(0).cast("long").alias("empties"),
+                                "zeros", "min_num", "max_num", "mean", "stddev",
+                                none_s.alias("min_text"), none_s.alias("max_text")))
+    if strings:
+        st = _string_stats(df, strings)
+        parts.append(st.select("column_name", "rows", "nulls", F.lit(0).cast("long").alias("nans"), "empties",
+                               F.lit(0).cast("long").alias("zeros"), none_d.alias("min_num"), none_d.alias("max_num"),
+                               none_d.alias("mean"), none_d.alias("stddev"), "min_text", "max_text"))
+    stats = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    positions = df.sparkSession.createDataFrame(
+        [(n, p, type_name(t)) for n, (p, t) in info.items()], "column_name string, position int, data_type string")
+    distinct = distinct_counts(df)
+    joined = positions.join(stats, "column_name", "inner").join(distinct, "column_name", "left")
+    return joined.select(
+        "position", "column_name", "data_type", "rows", "nulls", "nans", "empties", "zeros",
+        F.try_divide(F.lit(100.0) * F.col("zeros"), F.col("rows")).alias("zero_pct"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        "min_num", "max_num", "mean", "stddev", "min_text", "max_text",
+    ).orderBy("position")
+
+
+def drop_zero_columns(df: DataFrame, keep=()) -> DataFrame:
+    """Drop the numeric columns that are 0 in every row, except those in ``keep``.
+
+    One aggregate finds them; only their names reach the driver.
+    """
+    names = [r["column_name"] for r in zero_columns(df).collect() if r["column_name"] not in set(keep)]
+    return df.drop(*names)
+
+
+def _distinct_text(name: str, dtype: T.DataType) -> Column:
+    """Text that is equal exactly when values are equal (NaN one value, -0.0 = 0.0)."""
+    c = qcol(name)
+    if isinstance(dtype, T.StringType):
+        return c
+    if is_fractional_type(dtype):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
+    return c.cast("string")
+
+
+def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
+    """Exact distinct values per column, null counted as one value and NaN as one."""
+    names = list(cols) if cols is not None else df.columns
+    long = _long_form(df, names, _distinct_text)
+    pairs = long.distinct()
+    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+
+
+def profile(df: DataFrame) -> DataFrame:
+    """One row per column: nulls, NaN, empties, zeros, distinct values, range, mean, deviation.
+
+    Numeric statistics are over non-null values; any NaN makes mean, deviation
+    and maximum NaN.  Strings get code-point minimum and maximum instead.
+    The counting statistics take one scan for the string columns and one for
+    the rest; distinct values take one aggregation over (column, value) pairs.
+    """
+    def per_column(i, f):
+        c, t, k = qcol(f.name), f.dataType, f"_{i}"
+        numeric = is_numeric_type(t)
+        is_str = isinstance(t, T.StringType)
+        num = c.cast("double")
+        none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
+        aggs = [
+            F.count_if(c.isNull()).cast("long").alias(k + "null"),
+            (F.count_if(F.isnan(c)) if is_fractional_type(t) else F.lit(0)).cast("long").alias(k + "nan"),
+            (F.count_if(c == "") if is_str else F.lit(0)).cast("long").alias(k + "empty"),
+            (F.count_if(c == 0) if numeric else F.lit(0)).cast("long").alias(k + "zero"),
+            (F.min(num) if numeric else none_d).alias(k + "min"),
+            (F.max(num) if numeric else none_d).alias(k + "max"),
+            (F.avg(num) if numeric else none_d).alias(k + "mean"),
+            (F.stddev_samp(num) if numeric else none_d).alias(k + "sd"),
+            (F.min(c) if is_str else none_s).alias(k + "mint"),
+            (F.max(c) if is_str else none_s).alias(k + "maxt"),
+        ]
+        st = F.struct(
+            F.lit(i + 1).cast("int").alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(type_name(t)).alias("data_type"),
+            F.col("_rows").alias("rows"),
+            F.col(k + "null").alias("nulls"),
+            F.col(k + "nan").alias("nans"),
+            F.col(k + "empty").alias("empties"),
+            F.col(k + "zero").alias("zeros"),
+            F.try_divide(F.lit(100.0) * F.col(k + "zero"), F.col("_rows")).alias("zero_pct"),
+            F.col(k + "min").alias("min_num"),
+            F.col(k + "max").alias("max_num"),
+            F.col(k + "mean").alias("mean"),
+            F.col(k + "sd").alias("stddev"),
+            F.col(k + "mint").alias("min_text"),
+            F.col(k + "maxt").alias("max_text"),
+        )
+        return aggs, st
+
+    stats = _split_by_kind(df, per_column)
+    distinct = distinct_counts(df)
+    joined = stats.join(F.broadcast(distinct), "column_name", "left")
+    return joined.select(
+        "position", "column_name", "data_type", "rows", "nulls", "nans", "empties", "zeros",
+        "zero_pct", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        "min_num", "max_num", "mean", "stddev", "min_text", "max_text",
+    ).orderBy("position")
+
+
+def drop_zero_columns(df: DataFrame, keep=()) -> DataFrame:
+    """Drop the numeric columns that are 0 in every row, except those in ``keep``.
+
+    One aggregate finds them; only their names reach the driver.
+    """
+    names = [r["column_name"] for r in zero_columns(df).collect() if r["column_name"] not in set(keep)]
+    return df.drop(*names)
+
+
+def _distinct_text(name: str, dtype: T.DataType) -> Column:
+    """Text that is equal exactly when values are equal (NaN one value, -0.0 = 0.0)."""
+    c = qcol(name)
+    if isinstance(dtype, T.StringType):
+        return c
+    if is_fractional_type(dtype):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
+    return c.cast("string")
+
+
+def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
+    """Exact distinct values per column, null counted as one value and NaN as one."""
+    names = list(cols) if cols is not None else df.columns
+    long = _long_form(df, names, _distinct_text)
+    pairs = long.distinct()
+    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+
+
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: nulls, NaN, empties, zeros, distinct values, range, mean, deviation.
 
@@ -263,35 +447,33 @@ def summary_stats(df: DataFrame, cols=None) -> DataFrame:
     """A typed ``describe``: per column non-null count, mean, sample deviation, minimum and maximum.
 
     Numeric columns give numbers (NaN propagates into mean, deviation and
-    maximum); string columns give code-point minimum and maximum only.  One
-    aggregate computes every column.
+    maximum); string columns give code-point minimum and maximum only.
     """
-    fields = [f for f in df.schema.fields if cols is None or f.name in set(cols)]
-    aggs, structs = [], []
-    for i, f in enumerate(fields):
-        c, k = qcol(f.name), f"_{i}"
-        numeric = is_numeric_type(f.dataType)
-        is_str = isinstance(f.dataType, T.StringType)
-        none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
-        aggs += [
-            F.count(c).alias(k + "n"),
-            (F.avg(c.cast("double")) if numeric else none_d).alias(k + "mean"),
-            (F.stddev_samp(c.cast("double")) if numeric else none_d).alias(k + "sd"),
-            (F.min(c.cast("double")) if numeric else none_d).alias(k + "min"),
-            (F.max(c.cast("double")) if numeric else none_d).alias(k + "max"),
-            (F.min(c) if is_str else none_s).alias(k + "mint"),
-            (F.max(c) if is_str else none_s).alias(k + "maxt"),
-        ]
-        structs.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.col(k + "n").alias("count"), F.col(k + "mean").alias("mean"),
-            F.col(k + "sd").alias("stddev"), F.col(k + "min").alias("min_num"), F.col(k + "max").alias("max_num"),
-            F.col(k + "mint").alias("min_text"), F.col(k + "maxt").alias("max_text"),
-        ))
-    if not aggs:
+    keep = set(cols) if cols is not None else None
+    fields = [f for f in df.schema.fields if keep is None or f.name in keep]
+    pos = {f.name: i for i, f in enumerate(fields)}
+    numeric = [f.name for f in fields if is_numeric_type(f.dataType)]
+    strings = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
+    parts = []
+    if numeric:
+        long = _numeric_long(df.select(*[qcol(n) for n in numeric]), numeric)
+        per = long.groupBy("column_name").agg(
+            F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
+            F.min("v").alias("min_num"), F.max("v").alias("max_num"))
+        parts.append(per.select("column_name", "count", "mean", "stddev", "min_num", "max_num",
+                                none_s.alias("min_text"), none_s.alias("max_text")))
+    if strings:
+        st = _string_stats(df, strings)
+        parts.append(st.select("column_name", "count", none_d.alias("mean"), none_d.alias("stddev"),
+                               none_d.alias("min_num"), none_d.alias("max_num"), "min_text", "max_text"))
+    if not parts:
         return df.sparkSession.createDataFrame(
             [], "column_name string, count bigint, mean double, stddev double, min_num double, "
                 "max_num double, min_text string, max_text string")
-    return _rows_of(df.agg(*aggs), structs)
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    order = F.create_map(*[x for n, i in pos.items() for x in (F.lit(n), F.lit(i))])
+    return out.orderBy(F.element_at(order, F.col("column_name")))
 
 
 def approx_distinct(df: DataFrame, cols, rsd: float = 0.01) -> DataFrame:
@@ -363,30 +545,22 @@ def metric_correlation(df: DataFrame, target: str, cols=None) -> DataFrame:
     """Pearson correlation of each numeric column with ``target``.
 
     Pairs where either side is null or NaN are skipped; the coefficient is
-    null with fewer than two pairs or when either side is constant.
+    null with fewer than two pairs or when either side is constant.  The
+    columns are unpivoted next to the target, so the statistics are one
+    grouped aggregate of four functions.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     names = list(cols) if cols is not None else numeric_columns(df, exclude=(target,))
     y_all = nan_to_null(target, fields[target]).cast("double")
-    aggs = []
-    for i, c in enumerate(names):
-        x_all = nan_to_null(c, fields[c]).cast("double")
-        both = x_all.isNotNull() & y_all.isNotNull()
-        x = F.when(both, x_all)
-        y = F.when(both, y_all)
-        aggs += [
-            F.count_if(both).cast("long").alias(f"_n{i}"),
-            F.covar_samp(x, y).alias(f"_c{i}"),
-            F.var_samp(x).alias(f"_vx{i}"),
-            F.var_samp(y).alias(f"_vy{i}"),
-        ]
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").alias("pairs"),
-            F.when((F.col(f"_n{i}") >= 2) & (F.col(f"_vx{i}") > 0) & (F.col(f"_vy{i}") > 0),
-                   F.col(f"_c{i}") / F.sqrt(F.col(f"_vx{i}") * F.col(f"_vy{i}"))).alias("correlation"),
-        )
-        for i, c in enumerate(names)
-    ]
-    return _rows_of(df.agg(*aggs), structs)
+    cells = [F.struct(F.lit(c).alias("column_name"), nan_to_null(c, fields[c]).cast("double").alias("x"))
+             for c in names]
+    long = df.select(y_all.alias("y"), F.inline(F.array(*cells)))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    per = long.groupBy("column_name").agg(
+        F.count_if(both).cast("long").alias("pairs"), F.covar_samp(x, y).alias("_c"),
+        F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"))
+    return per.select(
+        "column_name", "pairs",
+        F.when((F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
+               F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("correlation"))

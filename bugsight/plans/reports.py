@@ -113,7 +113,8 @@ def approx_frequent_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_bug_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mm = distinct_metrics(spark, tables_dir)
+    numeric = numeric_columns(tables.method_metrics(spark, tables_dir))
+    mm = distinct_metrics(spark, tables_dir, numeric)
     return profiling.metric_correlation(mm, "n_bugs", numeric_columns(mm, exclude=("record_id", "n_bugs")))
 
 
