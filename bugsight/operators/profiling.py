@@ -134,35 +134,44 @@ def grand_total(df: DataFrame, measure: str = "n_bugs") -> DataFrame:
     )
 
 
-def _value_text(name: str, dtype: T.DataType) -> Column:
-    c = qcol(name)
-    if isinstance(dtype, T.StringType):
-        return c
-    if is_fractional_type(dtype):
-        return plain_double_text(c.cast("double"))
-    return c.cast("string")
+def _typed_long(df: DataFrame, names) -> DataFrame:
+    """(column_name, d, l, s) rows: each cell in the slot of its type, nulls kept.
 
-
-def _long_form(df: DataFrame, cols, text_fn) -> DataFrame:
-    """(column_name, value) rows for every cell of ``cols``, values as text."""
+    Grouping on these typed slots treats -0.0 and 0.0 as one value and every
+    NaN as one value, and avoids rendering each cell as text.
+    """
     fields = {f.name: f.dataType for f in df.schema.fields}
-    pairs = [F.struct(F.lit(c).alias("column_name"), text_fn(c, fields[c]).alias("value"))
-             for c in cols]
-    return df.select(F.inline(F.array(*pairs)))
+    none_d, none_l, none_s = F.lit(None).cast("double"), F.lit(None).cast("long"), F.lit(None).cast("string")
+    cells = []
+    for n in names:
+        t, c = fields[n], qcol(n)
+        if is_fractional_type(t):
+            d, l, s_ = c.cast("double"), none_l, none_s
+        elif isinstance(t, T.StringType):
+            d, l, s_ = none_d, none_l, c
+        elif is_numeric_type(t) and not isinstance(t, T.DecimalType):
+            d, l, s_ = none_d, c.cast("long"), none_s
+        else:
+            d, l, s_ = none_d, none_l, c.cast("string")
+        cells.append(F.struct(F.lit(n).alias("column_name"), d.alias("d"), l.alias("l"), s_.alias("s")))
+    return df.select(F.inline(F.array(*cells)))
 
 
 def value_counts(df: DataFrame, cols=None, n: int = 20) -> DataFrame:
     """Per column, the ``n`` most frequent values with their counts.
 
     Null and NaN are values of their own; -0.0 and 0.0 are one value.  Ties
-    go to the smaller text in code-point order, null last.  The per-column
-    limit is applied inside each partition before the final ranking.
+    go to the smaller text in code-point order, null last.  Values are
+    counted in their own types and only the distinct values are rendered;
+    the per-column limit is applied inside each partition before the final
+    ranking.
     """
     names = list(cols) if cols is not None else df.columns
-    long = _long_form(df, names, _value_text)
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    counts = _typed_long(df, names).groupBy("column_name", "d", "l", "s").agg(F.count(F.lit(1)).alias("count"))
+    text = F.coalesce(F.col("s"), F.col("l").cast("string"), plain_double_text(F.col("d")))
+    rendered = counts.select("column_name", text.alias("value"), "count")
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc_nulls_last())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    ranked = rendered.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("column_name", F.col("rank").cast("int"), F.col("value").alias("value_text"), "count")
 
 
@@ -215,21 +224,10 @@ def drop_zero_columns(df: DataFrame, keep=()) -> DataFrame:
     return df.drop(*names)
 
 
-def _distinct_text(name: str, dtype: T.DataType) -> Column:
-    """Text that is equal exactly when values are equal (NaN one value, -0.0 = 0.0)."""
-    c = qcol(name)
-    if isinstance(dtype, T.StringType):
-        return c
-    if is_fractional_type(dtype):
-        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
-    return c.cast("string")
-
-
 def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
     """Exact distinct values per column, null counted as one value and NaN as one."""
     names = list(cols) if cols is not None else df.columns
-    long = _long_form(df, names, _distinct_text)
-    pairs = long.distinct()
+    pairs = _typed_long(df, names).distinct()
     return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
 
 
@@ -279,168 +277,6 @@ def profile(df: DataFrame) -> DataFrame:
     ).orderBy("position")
 
 
-def drop_zero_columns(df: DataFrame, keep=()) -> DataFrame:
-    """Drop the numeric columns that are 0 in every row, except those in ``keep``.
-
-    One aggregate finds them; only their names reach the driver.
-    """
-    names = [r["column_name"] for r in zero_columns(df).collect() if r["column_name"] not in set(keep)]
-    return df.drop(*names)
-
-
-def _distinct_text(name: str, dtype: T.DataType) -> Column:
-    """Text that is equal exactly when values are equal (NaN one value, -0.0 = 0.0)."""
-    c = qcol(name)
-    if isinstance(dtype, T.StringType):
-        return c
-    if is_fractional_type(dtype):
-        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
-    return c.cast("string")
-
-
-def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
-    """Exact distinct values per column, null counted as one value and NaN as one."""
-    names = list(cols) if cols is not None else df.columns
-    long = _long_form(df, names, _distinct_text)
-    pairs = long.distinct()
-    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-
-
-def profile(df: DataFrame) -> DataFrame:
-    """One row per column: nulls, NaN, empties, zeros, distinct values, range, mean, deviation.
-
-    Numeric statistics are over non-null values; any NaN makes mean, deviation
-    and maximum NaN.  Strings get code-point minimum and maximum instead.
-    The counting statistics take one scan for the string columns and one for
-    the rest; distinct values take one aggregation over (column, value) pairs.
-    """
-    def per_column(i, f):
-        c, t, k = qcol(f.name), f.dataType, f"_{i}"
-        numeric = is_numeric_type(t)
-        is_str = isinstance(t, T.StringType)
-        num = c.cast("double")
-        none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
-        aggs = [
-            F.count_if(c.isNull()).cast("long").alias(k + "null"),
-            (F.count_if(F.isnan(c)) if is_fractional_type(t) else F.lit(0)).cast("long").alias(k + "nan"),
-            (F.count_if(c == "") if is_str else F.lit(0)).cast("long").alias(k + "empty"),
-            (F.count_if(c == 0) if numeric else F.lit(0)).cast("long").alias(k + "zero"),
-            (F.min(num) if numeric else none_d).alias(k + "min"),
-            (F.max(num) if numeric else none_d).alias(k + "max"),
-            (F.avg(num) if numeric else none_d).alias(k + "mean"),
-            (F.stddev_samp(num) if numeric else none_d).alias(k + "sd"),
-            (F.min(c) if is_str else none_s).alias(k + "mint"),
-            (F.max(c) if is_str else none_s).alias(k + "maxt"),
-        ]
-        st = F.struct(
-            F.lit(i + 1).cast("int").alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(type_name(t)).alias("data_type"),
-            F.col("_rows").alias("rows"),
-            F.col(k + "null").alias("nulls"),
-            F.col(k + "nan").alias("nans"),
-            F.col(k + "empty").alias("empties"),
-            F.col(k + "zero").alias("zeros"),
-            F.try_divide(F.lit(100.0) * F.col(k + "zero"), F.col("_rows")).alias("zero_pct"),
-            F.col(k + "min").alias("min_num"),
-            F.col(k + "max").alias("max_num"),
-            F.col(k + "mean").alias("mean"),
-            F.col(k + "sd").alias("stddev"),
-            F.col(k + "mint").alias("min_text"),
-            F.col(k + "maxt").alias("max_text"),
-        )
-        return aggs, st
-
-    stats = _split_by_kind(df, per_column)
-    distinct = distinct_counts(df)
-    joined = stats.join(F.broadcast(distinct), "column_name", "left")
-    return joined.select(
-        "position", "column_name", "data_type", "rows", "nulls", "nans", "empties", "zeros",
-        "zero_pct", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
-        "min_num", "max_num", "mean", "stddev", "min_text", "max_text",
-    ).orderBy("position")
-
-
-def drop_zero_columns(df: DataFrame, keep=()) -> DataFrame:
-    """Drop the numeric columns that are 0 in every row, except those in ``keep``.
-
-    One aggregate finds them; only their names reach the driver.
-    """
-    names = [r["column_name"] for r in zero_columns(df).collect() if r["column_name"] not in set(keep)]
-    return df.drop(*names)
-
-
-def _distinct_text(name: str, dtype: T.DataType) -> Column:
-    """Text that is equal exactly when values are equal (NaN one value, -0.0 = 0.0)."""
-    c = qcol(name)
-    if isinstance(dtype, T.StringType):
-        return c
-    if is_fractional_type(dtype):
-        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
-    return c.cast("string")
-
-
-def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
-    """Exact distinct values per column, null counted as one value and NaN as one."""
-    names = list(cols) if cols is not None else df.columns
-    long = _long_form(df, names, _distinct_text)
-    pairs = long.distinct()
-    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-
-
-def profile(df: DataFrame) -> DataFrame:
-    """One row per column: nulls, NaN, empties, zeros, distinct values, range, mean, deviation.
-
-    Numeric statistics are over non-null values; any NaN makes mean, deviation
-    and maximum NaN.  Strings get code-point minimum and maximum instead.
-    All counting statistics come from one scan; distinct values from one
-    more aggregation over (column, value) pairs.
-    """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    structs = []
-    for i, f in enumerate(fields):
-        c, t, k = qcol(f.name), f.dataType, f"_{i}"
-        numeric = is_numeric_type(t)
-        is_str = isinstance(t, T.StringType)
-        aggs.append(F.count_if(c.isNull()).cast("long").alias(k + "null"))
-        aggs.append((F.count_if(F.isnan(c)) if is_fractional_type(t) else F.lit(0)).cast("long").alias(k + "nan"))
-        aggs.append((F.count_if(c == "") if is_str else F.lit(0)).cast("long").alias(k + "empty"))
-        aggs.append((F.count_if(c == 0) if numeric else F.lit(0)).cast("long").alias(k + "zero"))
-        num = c.cast("double")
-        none_d = F.lit(None).cast("double")
-        aggs.append((F.min(num) if numeric else none_d).alias(k + "min"))
-        aggs.append((F.max(num) if numeric else none_d).alias(k + "max"))
-        aggs.append((F.avg(num) if numeric else none_d).alias(k + "mean"))
-        aggs.append((F.stddev_samp(num) if numeric else none_d).alias(k + "sd"))
-        none_s = F.lit(None).cast("string")
-        aggs.append((F.min(c) if is_str else none_s).alias(k + "mint"))
-        aggs.append((F.max(c) if is_str else none_s).alias(k + "maxt"))
-        structs.append(F.struct(
-            F.lit(i + 1).cast("int").alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(type_name(t)).alias("data_type"),
-            F.col("_rows").alias("rows"),
-            F.col(k + "null").alias("nulls"),
-            F.col(k + "nan").alias("nans"),
-            F.col(k + "empty").alias("empties"),
-            F.col(k + "zero").alias("zeros"),
-            F.try_divide(F.lit(100.0) * F.col(k + "zero"), F.col("_rows")).alias("zero_pct"),
-            F.col(k + "min").alias("min_num"),
-            F.col(k + "max").alias("max_num"),
-            F.col(k + "mean").alias("mean"),
-            F.col(k + "sd").alias("stddev"),
-            F.col(k + "mint").alias("min_text"),
-            F.col(k + "maxt").alias("max_text"),
-        ))
-    stats = _rows_of(df.agg(*aggs), structs)
-    distinct = distinct_counts(df)
-    joined = stats.join(F.broadcast(distinct), "column_name", "left")
-    return joined.select(
-        "position", "column_name", "data_type", "rows", "nulls", "nans", "empties", "zeros",
-        "zero_pct", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
-        "min_num", "max_num", "mean", "stddev", "min_text", "max_text",
-    )
 
 
 def summary_stats(df: DataFrame, cols=None) -> DataFrame:
