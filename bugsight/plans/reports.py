@@ -43,8 +43,16 @@ def distinct_metrics(spark: SparkSession, tables_dir: str, cols=None) -> DataFra
     return profiling.drop_duplicates(mm)
 
 
-def cleaned_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_metrics(tables.method_metrics(spark, tables_dir)).rows
+def cleaned_metrics(spark: SparkSession, tables_dir: str, cols=None) -> DataFrame:
+    """The cleaned metrics rows, optionally narrowed to record_id and ``cols``.
+
+    Narrowed rows are deduplicated on the kept columns only, which (with
+    record_id kept) gives the same rows as cleaning the whole table while
+    shuffling a few columns instead of all of them.
+    """
+    if cols is None:
+        return cleaning.clean_metrics(tables.method_metrics(spark, tables_dir)).rows
+    return distinct_metrics(spark, tables_dir, cols)
 
 
 def current_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +186,7 @@ def metrics_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.class_counts(cleaned_metrics(spark, tables_dir).select("n_bugs"), "n_bugs")
+    return cleaning.class_counts(cleaned_metrics(spark, tables_dir, ["n_bugs"]), "n_bugs")
 
 
 def balance_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +194,7 @@ def balance_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_balance_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.class_balance_by(cleaned_metrics(spark, tables_dir), "project", "n_bugs")
+    return cleaning.class_balance_by(cleaned_metrics(spark, tables_dir, ["project", "n_bugs"]), "project", "n_bugs")
 
 
 # -- commits ----------------------------------------------------------------------
