@@ -417,7 +417,7 @@ class FeatureModel:
         k = max(len(self.projects) - 1, 0)
         const = self.constant_slots()
         span = [hi - lo for lo, hi in zip(self.mins, self.maxs)]
-        staged = text_token_columns(df, self.roles)
+        staged = self.with_term_counts(df)
         parts = []
         if k:
             onehot = self._category_vector()
@@ -428,7 +428,6 @@ class FeatureModel:
         for t_i, t in enumerate(self.texts):
             start = k + t_i * self.buckets
             weights = [0.0 if const[start + b] else self.idf[t][b] / span[start + b] for b in range(self.buckets)]
-            staged = _tf_vector(staged, f"{t}_tokens", f"_{t}_tf", self.buckets)
             staged = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol=f"_{t}_tf",
                                         outputCol=f"_{t}_vec").transform(staged)
             staged = VectorSizeHint(inputCol=f"_{t}_vec", size=self.buckets).transform(staged)
@@ -443,6 +442,23 @@ class FeatureModel:
         helper = [f"{t}_tokens" for t in self.texts] + [f"_{t}_tf" for t in self.texts] + parts
         return assembled.drop(*helper)
 
+    def with_term_counts(self, df: DataFrame) -> DataFrame:
+        """Adds ``_<text>_tf``, the hashed term counts of each text column, unless present.
+
+        The counts depend only on the tokenisation and the bucket count, not
+        on fitted statistics, so several models over the same rows (such as
+        leave-one-group-out folds) can share one computed copy.
+        """
+        missing = [t for t in self.texts if f"_{t}_tf" not in df.columns]
+        if not missing:
+            return df
+        roles = Roles(self.id_col, self.category, tuple(missing), "", tuple(self.metric_columns),
+                      self.token_pattern, tuple(self.stop_tokens))
+        staged = text_token_columns(df, roles)
+        for t in missing:
+            staged = _tf_vector(staged, f"{t}_tokens", f"_{t}_tf", self.buckets).drop(f"{t}_tokens")
+        return staged
+
     def save(self, spark: SparkSession, path: str) -> None:
         write_marker(spark, path, json.dumps(asdict(self)))
 
