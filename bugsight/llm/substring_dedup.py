@@ -64,8 +64,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     index = (table.where("id is not null and text is not null").select("id", "text")
              .mapInArrow(lambda batches: _listed(batches, phrase_words, parts), _INDEX))
-    found = (index.groupBy("part").applyInArrow(_with_earlier_source, _FOUND)
-             .groupBy("found_id").agg(F.collect_list("phrases").alias("phrases"), F.collect_list("sources").alias("sources")))
+    found = (index.groupBy("part").applyInArrow(lambda part: _with_earlier_source(part, parts), _INDEX)
+             .groupBy("part").applyInArrow(_by_document, _FOUND))
     joined = table.join(found, table.id == found.found_id, "left").select("text", "row", "phrases", "sources")
     added = T._parse_datatype_string(_ADDED)
     schema = T.StructType([*joined.schema.fields[:2], *added.fields])
@@ -112,14 +112,22 @@ def _first_holder(phrase: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return source
 
 
-def _with_earlier_source(part: pa.Table) -> pa.Table:
-    """A part of the index: each document's phrases that an earlier document has."""
+def _with_earlier_source(part: pa.Table, parts: int) -> pa.Table:
+    """A part of the index: the phrases that an earlier document has, dealt out by the document that repeats them."""
     owner, phrase, behind = gathered(part, phrases=np.uint64, behind=np.int64)
     source, first = owner - behind, behind == 0
     source[first] = _first_holder(phrase[first], owner[first])
     late = np.flatnonzero(source < owner)
     late = late[np.argsort(owner[late], kind="stable")]
-    owner, phrase, source = owner[late], phrase[late], source[late]
+    owner = owner[late]
+    return pa.Table.from_batches([dealt(mix(owner.view(np.uint64)) % np.uint64(parts), owner, phrases=phrase[late], behind=owner - source[late])])
+
+
+def _by_document(part: pa.Table) -> pa.Table:
+    """For each document its repeated phrases and their sources."""
+    owner, phrase, behind = gathered(part, phrases=np.uint64, behind=np.int64)
+    order = np.argsort(owner, kind="stable")
+    owner, phrase, source = owner[order], phrase[order], owner[order] - behind[order]
     same = runs(owner)
     return pa.table({"found_id": pa.array(owner[same[:, 0]], pa.int64()),
                      "phrases": pa.array([phrase[a:b].tobytes() for a, b in same], pa.binary()),
@@ -154,9 +162,9 @@ def _parsed(batches: Iterator[pa.RecordBatch], length: int, keep_layout: bool, n
             words = text.split()
             spans_here = np.empty((0, 3), np.int64)
             if phrases.is_valid:
-                known = np.frombuffer(b"".join(phrases.as_py()), np.uint64)
+                known = np.frombuffer(phrases.as_py(), np.uint64)
                 spans_here = factors(sequence_hashes(word_hashes(text), length), known,
-                                     np.frombuffer(b"".join(sources.as_py()), np.int64), length)
+                                     np.frombuffer(sources.as_py(), np.int64), length)
             depth = np.zeros(len(words) + 1, np.int64)
             np.add.at(depth, spans_here[:, 0], 1)
             np.subtract.at(depth, spans_here[:, 0] + spans_here[:, 1], 1)
