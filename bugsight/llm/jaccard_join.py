@@ -12,10 +12,11 @@ some part equal (the pigeonhole principle).  So, per size band:
 
 1. Join sketches on equal parts.  Each part's group proposes its smallest
    member as a centre, which makes one proposal per member and not all pairs.
-2. Around each centre, compare the members exactly, skipping what the Hamming
-   distance of bit sketches rules out and what is connected already.  All
-   members of a part's group meet around one centre, so no link is lost.
-   Centres with many members are compared in blocks of bounded size.
+2. Around each centre, drop members that the Hamming distance of bit sketches
+   tells apart from all others, and compare the rest exactly, skipping what is
+   connected already.  All members of a part's group meet around one centre, so
+   no link is lost.  Centres with many members are compared in blocks of bounded
+   size.
 3. Turn the links into components.
 
 Identical sets count as one member from the start.
@@ -23,7 +24,7 @@ Identical sets count as one member from the start.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +41,8 @@ SHINGLE_WORDS = 5
 #: Sketch entries that a block of documents gathers, members that are compared in one go, and text bytes per part of the join.
 BLOCK_ENTRIES = 2_000_000
 BLOCK_MEMBERS = 4_000
+#: Documents to compare exactly up to which their ids are broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 PART_BYTES = 12_000_000
 
 
@@ -57,7 +60,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         raise ValueError("percent must be between 50 and 100")
     spark = docs.sparkSession
     texts = docs.select(docs[f"`{id_col}`"].cast("long").alias("id"), docs[f"`{text_col}`"].cast("string").alias("text"))
-    sets = stored(texts.mapInArrow(_sizes, "id long, n_shingles long, node long"), "sets")
+    sets = stored(texts.mapInArrow(_sizes, "id long, n_shingles long, node long, bits binary"), "sets")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     near = (texts.select("text").where("text is not null")
@@ -65,7 +68,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .groupBy("part").applyInArrow(_proposals, "center long, node long").distinct())
     links = _links(texts, sets, stored(near, "proposals"), percent)
     roots = components(links)
-    named = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = sets.drop("bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.where("n_shingles > 0").groupBy(F.col("root").alias("r")).agg(F.min("id").alias("component_id"))
     return (named.join(least, named.root == least.r, "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",
@@ -86,8 +89,8 @@ def _node(tokens: np.ndarray) -> int:
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column(1).cast(pa.large_binary())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                          pa.array([_node(s) for s in sets], pa.int64())], names=["id", "n_shingles", "node"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_node, sets), pa.int64()),
+                                          pa.array([bit_sketch(s).tobytes() for s in sets], pa.binary())], names=["id", "n_shingles", "node", "bits"])
 
 
 @lru_cache(maxsize=None)
@@ -170,19 +173,24 @@ def _proposals(part: pa.Table) -> pa.Table:
 def _links(texts: DataFrame, sets: DataFrame, near: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all proposed sets that are connected by pairs around a common centre."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    centers = near.groupBy("center").agg(F.ceil((F.count("*") + 1) / BLOCK_MEMBERS).cast("int").alias("blocks"))
     wanted = near.select("node").union(near.select("center")).distinct()
-    chosen = sets.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
+    nodes = stored(sets.join(wanted, "node", "left_semi").groupBy("node")
+                   .agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits")), "nodes")
+    small = F.pmod(F.xxhash64("center"), F.lit(16 * parts))
+    members, _ = _in_blocks(near)
+    close = (members.where("blocks = 1").withColumn("task", small).join(nodes, "node").select("task", "center", "node", "size", "bits")
+             .groupBy("task").applyInArrow(lambda table: _close(table, percent), "center long, node long"))
+    near = stored(close.union(members.where("blocks > 1 and node != center").select("center", "node")).distinct(), "proposals")
+    members, centers = _in_blocks(near)
+    chosen = nodes.join(near.select("node").union(near.select("center")).distinct(), "node", "left_semi").select("node", "id")
+    if near.count() <= BROADCAST_IDS // 2:
+        chosen = F.broadcast(chosen)
     tokens = stored(texts.join(chosen, "id").select("node", "text").mapInArrow(_with_tokens, "node long, tokens binary"), "tokens")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = (near.join(centers, "center").select("center", "node", block.alias("block"), "blocks")
-               .union(centers.select("center", F.col("center").alias("node"),
-                                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "blocks")))
     schema = "center long, a long, b long, blocks int"
 
     def compared(rows: DataFrame, *keys: str) -> DataFrame:
         """Small centres share tasks; a block of a large one is a task."""
-        task = F.when(F.col("blocks") > 1, F.xxhash64(*keys)).otherwise(F.pmod(F.xxhash64("center"), F.lit(16 * parts)))
+        task = F.when(F.col("blocks") > 1, F.xxhash64(*keys)).otherwise(small)
         return (rows.withColumn("task", task).join(tokens, "node").select("task", *keys, "blocks", "node", "tokens")
                 .groupBy("task").applyInArrow(lambda table: _compared(table, list(keys), percent), schema))
 
@@ -200,6 +208,28 @@ def _links(texts: DataFrame, sets: DataFrame, near: DataFrame, percent: int) ->
     return first.select("a", "b").union(compared(again, "center", "block", "chunk").select("a", "b"))
 
 
+def _in_blocks(near: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of each centre, itself included, dealt out to blocks (center, node, block, blocks); and the centres' numbers of blocks."""
+    centers = near.groupBy("center").agg(F.ceil((F.count("*") + 1) / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (near.join(centers, "center").select("center", "node", block.alias("block"), "blocks")
+            .union(centers.select("center", F.col("center").alias("node"),
+                                  F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "blocks"))), centers
+
+
+def _close(table: pa.Table, percent: int) -> pa.Table:
+    """Members that bit sketches don't tell apart, each with the first of its group as the new centre."""
+    rows, bits, found = table.select(["center", "node", "size"]).to_pandas(), table.column("bits"), []
+    for _, own in rows.groupby("center"):
+        own = own.drop_duplicates("node").sort_values("node")
+        sketches = aligned([np.frombuffer(bits[i].as_py(), np.uint64) for i in own.index])
+        nodes = own["node"].to_numpy()
+        centers = nodes[connected(own["size"].to_numpy(), sketches, percent)]
+        found.append(np.stack([centers, nodes], axis=1)[centers != nodes])
+    pairs = np.concatenate(found)
+    return pa.table({"center": pa.array(pairs[:, 0].copy()), "node": pa.array(pairs[:, 1].copy())})
+
+
 def _with_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column(1).cast(pa.large_binary())]
@@ -217,38 +247,46 @@ def _compared(table: pa.Table, keys: list[str], percent: int) -> pa.Table:
     for key, own in rows.groupby(keys):
         own = own.drop_duplicates("node")
         own = own.iloc[np.argsort(own["node"].to_numpy() != key[0], kind="stable")]
-        label = connected([np.frombuffer(tokens[i].as_py(), np.uint64) for i in own.index], percent)
+        sets = [np.frombuffer(tokens[i].as_py(), np.uint64) for i in own.index]
+        label = connected(np.array([len(s) for s in sets]), aligned([bit_sketch(s) for s in sets]), percent,
+                          lambda i, j, sets=sets: similar(sets[i], sets[j], percent))
         nodes = own["node"].to_numpy()
         found.append(pd.DataFrame({"center": key[0], "a": nodes, "b": nodes[label], "blocks": own["blocks"].to_numpy()})[1:])
     return pa.Table.from_pandas(pd.concat(found), preserve_index=False)
 
 
-def connected(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first one it is connected with by links among these sets."""
-    label = np.arange(len(sets))
-    sizes = np.array([len(s) for s in sets])
-    bits = None
-    for i, tokens in enumerate(sets):
+def connected(sizes: np.ndarray, bits: np.ndarray, percent: int, linked: Callable[[int, int], bool] | None = None) -> np.ndarray:
+    """For each set, the first one it is connected with by links among these sets.
+
+    Without `linked` for an exact test, every pair links that the sketches don't tell apart.
+    """
+    label = np.arange(len(sizes))
+    for i in range(len(sizes)):
         others = np.flatnonzero(label != label[i])
         if not len(others):
             break
         others = others[others > i]
-        if len(others) > 8:
-            bits = bit_sketches(sets) if bits is None else bits
-            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            others = others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
-        for j in others:
-            if label[j] != label[i] and similar(tokens, sets[j], percent):
+        apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = ((100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i]))
+        near &= 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
+        for j in others[near]:
+            if label[j] != label[i] and (linked is None or linked(i, j)):
                 low, high = sorted((label[i], label[j]))
                 label[label == high] = low
     return label
 
 
-def bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of bits for each set, where each shingle flips one: rows differ in no more bits than sets in shingles."""
-    width = 64 * (1 + max(map(len, sets)) // 16)
-    return np.stack([np.packbits((np.bincount((s % np.uint64(width)).astype(np.int64), minlength=width) & 1).astype(np.uint8)).view(np.uint64)
-                     for s in sets])
+def bit_sketch(tokens: np.ndarray) -> np.ndarray:
+    """Bits of which each shingle flips one: two sketches differ in no more bits than their sets in shingles."""
+    width = max(64, 1 << (2 * len(tokens)).bit_length())
+    flips = np.bincount((tokens % np.uint64(width)).astype(np.int64), minlength=width)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
+
+
+def aligned(sketches: list[np.ndarray]) -> np.ndarray:
+    """Sketches as rows of the smallest one's width; wider ones are folded, which keeps what they bound."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
