@@ -14,8 +14,8 @@ reference is indexed by phrase, a run of `phrase_words` consecutive words:
    inside the last words of the factor, so no repeat that straddles two factors
    is missed.  Factors are at least one phrase long and become removed spans.
 
-Phrases are compared by 64-bit hashes: among 10^13 phrases, one in a million is
-taken for a repeat wrongly.
+Phrases are compared by hashes of 56 bits and more, up to 64 as the parts of the
+index grow: among 10^13 phrases, one in a million is taken for a repeat wrongly.
 """
 
 from __future__ import annotations
@@ -98,7 +98,18 @@ def _block(ids: list[int], phrases: list[np.ndarray], parts: int) -> Iterator[pa
     phrase = np.concatenate(phrases)
     source = _first_holder(phrase, owner)
     key = np.where(source < owner, mix(owner.view(np.uint64)), phrase)
-    yield dealt((key >> np.uint64(20)) % np.uint64(parts), owner, phrases=phrase, behind=owner - source)
+    yield dealt(key % np.uint64(parts), owner, phrases=seven_bytes(phrase), behind=owner - source)
+
+
+def seven_bytes(phrases: np.ndarray) -> np.ndarray:
+    """Phrase hashes without their low byte, which the part they are dealt to stands for."""
+    return np.ascontiguousarray(phrases >> np.uint64(8)).view(np.uint8).reshape(-1, 8)[:, :7]
+
+
+def from_seven_bytes(packed_hashes: np.ndarray) -> np.ndarray:
+    whole = np.zeros((len(packed_hashes) // 7, 8), np.uint8)
+    whole[:, :7] = packed_hashes.reshape(-1, 7)
+    return whole.view(np.uint64).ravel()
 
 
 def _first_holder(phrase: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -114,18 +125,20 @@ def _first_holder(phrase: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 def _with_earlier_source(part: pa.Table, parts: int) -> pa.Table:
     """A part of the index: the phrases that an earlier document has, dealt out by the document that repeats them."""
-    owner, phrase, behind = gathered(part, phrases=np.uint64, behind=np.int64)
+    owner, phrase, behind = gathered(part, phrases=np.uint8, behind=np.int64)
+    phrase = from_seven_bytes(phrase)
     source, first = owner - behind, behind == 0
     source[first] = _first_holder(phrase[first], owner[first])
     late = np.flatnonzero(source < owner)
     late = late[np.argsort(owner[late], kind="stable")]
     owner = owner[late]
-    return pa.Table.from_batches([dealt(mix(owner.view(np.uint64)) % np.uint64(parts), owner, phrases=phrase[late], behind=owner - source[late])])
+    return pa.Table.from_batches([dealt(mix(owner.view(np.uint64)) % np.uint64(parts), owner, phrases=seven_bytes(phrase[late] << np.uint64(8)), behind=owner - source[late])])
 
 
 def _by_document(part: pa.Table) -> pa.Table:
     """For each document its repeated phrases and their sources."""
-    owner, phrase, behind = gathered(part, phrases=np.uint64, behind=np.int64)
+    owner, phrase, behind = gathered(part, phrases=np.uint8, behind=np.int64)
+    phrase = from_seven_bytes(phrase)
     order = np.argsort(owner, kind="stable")
     owner, phrase, source = owner[order], phrase[order], owner[order] - behind[order]
     same = runs(owner)
@@ -163,7 +176,7 @@ def _parsed(batches: Iterator[pa.RecordBatch], length: int, keep_layout: bool, n
             spans_here = np.empty((0, 3), np.int64)
             if phrases.is_valid:
                 known = np.frombuffer(phrases.as_py(), np.uint64)
-                spans_here = factors(sequence_hashes(word_hashes(text), length), known,
+                spans_here = factors(sequence_hashes(word_hashes(text), length) >> np.uint64(8), known,
                                      np.frombuffer(sources.as_py(), np.int64), length)
             depth = np.zeros(len(words) + 1, np.int64)
             np.add.at(depth, spans_here[:, 0], 1)
