@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from bugsight.llm.rows import packed, unpacked
+from bugsight.llm.rows import packed, slices, unpacked
 
 #: Characters of text and ids that are worked on at a time, length of the words that are remembered, and how many are.
 PIECE_CHARS = 1 << 16
@@ -248,7 +248,7 @@ def encoded(docs: DataFrame, tokenizer_file: str, text_col: str = "text", id_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(definition.value)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [b"".join(pairs.encode(text or "")) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
                                              names=["text", "row", "n_tokens", "ids"])
@@ -266,7 +266,7 @@ def decoded(rows: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(definition.value)
-        for batch in batches:
+        for batch in slices(batches):
             texts = ["".join(pairs.decode(ids or b"")) for ids in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 

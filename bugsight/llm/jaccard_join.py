@@ -39,11 +39,11 @@ from bugsight.llm.hashing import mix, sequence_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 #: Sketch entries that a block of documents gathers, members that are compared in one go, and text bytes per part of the join.
-BLOCK_ENTRIES = 2_000_000
+BLOCK_ENTRIES = 1_000_000
 BLOCK_MEMBERS = 4_000
 #: Documents to compare exactly up to which their ids are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-PART_BYTES = 12_000_000
+PART_BYTES = 6_000_000
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from bugsight.llm.rows import packed, unpacked
+from bugsight.llm.rows import packed, slices, unpacked
 from bugsight.llm.samples import labelled_sample
 
 #: Documents of each class that are learned from, and the length of the longest.
@@ -144,7 +144,7 @@ def scored(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col:
     table = packed(docs, id_col, text_col).select("text", "row")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = network.scores([t or b"" for t in batch.column(0).cast(pa.large_binary()).to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=["text", "row", name])
 

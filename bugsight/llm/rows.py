@@ -7,10 +7,20 @@ operator's result column replaces a caller's column of the same name.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a task holds of texts and results at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def packed(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns id (long), text (string) and row (a struct of all columns but the text)."""
     others = [table[f"`{c}`"].alias(c) for c in table.columns if c != text_col]

@@ -32,11 +32,11 @@ from pyspark.sql import types as T
 
 from bugsight.llm.blocks import dealt, gathered, runs
 from bugsight.llm.hashing import mix, sequence_hashes, word_hashes
-from bugsight.llm.rows import packed, unpacked
+from bugsight.llm.rows import packed, slices, unpacked
 
 #: Text bytes whose phrases one part of the index holds, and phrases that a block of documents gathers.
-PART_BYTES = 12_000_000
-BLOCK_PHRASES = 2_000_000
+PART_BYTES = 6_000_000
+BLOCK_PHRASES = 1_000_000
 
 #: A word with the white space after it, and before the first one.
 _SPACED_WORD = re.compile(rb"(?:\A[\x09-\x0d ]+)?[^\x09-\x0d ]+[\x09-\x0d ]*")
@@ -168,7 +168,7 @@ def factors(phrases: np.ndarray, known: np.ndarray, sources: np.ndarray, length:
 
 def _parsed(batches: Iterator[pa.RecordBatch], length: int, keep_layout: bool, names: list[str]) -> Iterator[pa.RecordBatch]:
     spans = pa.list_(pa.struct([("first_word", pa.int64()), ("n_words", pa.int64()), ("source", pa.int64())]))
-    for batch in batches:
+    for batch in slices(batches):
         n_words, n_removed, kept, found = [], [], [], []
         for text, phrases, sources in zip(batch.column(0).cast(pa.large_binary()), batch.column(2), batch.column(3), strict=True):
             text = text.as_py() or b""
