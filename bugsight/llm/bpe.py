@@ -30,7 +30,7 @@ from bugsight.llm.rows import packed, slices, unpacked
 PIECE_CHARS = 1 << 16
 PIECE_IDS = 1 << 16
 WORD_CHARS = 256
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: What str.split() takes for white space, but tokenizers don't.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -236,25 +236,27 @@ def _pieces(text: str) -> Iterable[str]:
 
 
 def encoded(docs: DataFrame, tokenizer_file: str, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """Every row of docs with n_tokens and ids (binary, little-endian unsigned 32-bit integers) of its whole text.
+    """Every row of docs with n_tokens, ids (binary, little-endian unsigned 32-bit integers) and lossless.
 
-    A null text counts as empty and has no ids.  The tokenizer's file is read by
+    The ids are those of the whole text; lossless says whether they decode to it.  A null text counts as empty and has no ids.  The tokenizer's file is read by
     the driver and travels with the tasks, so executors need no copy of it.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     table = packed(docs, id_col, text_col).select("text", "row")
-    added = [T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())]
+    added = [T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()), T.StructField("lossless", T.BooleanType())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(definition.value)
         for batch in slices(batches):
-            ids = [b"".join(pairs.encode(text or "")) for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                                             names=["text", "row", "n_tokens", "ids"])
+            texts = [text or "" for text in batch.column(0).to_pylist()]
+            ids = [b"".join(pairs.encode(text)) for text in texts]
+            lossless = [not pairs.joins_with_space and "".join(pairs.decode(i)) == text for i, text in zip(ids, texts, strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+                                              pa.array(lossless)], names=["text", "row", "n_tokens", "ids", "lossless"])
 
     result = table.mapInArrow(run, T.StructType([*table.schema.fields, *added]))
-    return unpacked(result, docs.columns, text_col, ["n_tokens", "ids"])
+    return unpacked(result, docs.columns, text_col, ["n_tokens", "ids", "lossless"])
 
 
 def decoded(rows: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:

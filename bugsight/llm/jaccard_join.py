@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from bugsight.llm.blocks import dealt, gathered, runs
 from bugsight.llm.components import components, stored
 from bugsight.llm.hashing import mix, sequence_hashes, word_hashes
+from bugsight.llm.rows import slices
 
 SHINGLE_WORDS = 5
 #: Sketch entries that a block of documents gathers, members that are compared in one go, and text bytes per part of the join.
@@ -87,7 +88,7 @@ def _node(tokens: np.ndarray) -> int:
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingles(t.as_py()) for t in batch.column(1).cast(pa.large_binary())]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_node, sets), pa.int64()),
                                           pa.array([bit_sketch(s).tobytes() for s in sets], pa.binary())], names=["id", "n_shingles", "node", "bits"])
@@ -144,7 +145,7 @@ def _sketched(batches: Iterator[pa.RecordBatch], percent: int, parts: int) -> It
         values = np.concatenate(list(held.values()))
         return dealt((values >> np.uint64(20)) % np.uint64(parts), owners, values=values)
 
-    for batch in batches:
+    for batch in slices(batches):
         for text in batch.column(0).cast(pa.large_binary()):
             tokens = shingles(text.as_py())
             if not len(tokens) or (node := _node(tokens)) in held:
@@ -231,7 +232,7 @@ def _close(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _with_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingles(t.as_py()) for t in batch.column(1).cast(pa.large_binary())]
         nodes = [_node(s) for s in sets]
         kept = [i for i, n in enumerate(batch.column(0).to_pylist()) if n == nodes[i]]

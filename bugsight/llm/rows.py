@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, which bounds what a task holds of texts and results at once."""
+    """The same rows in smaller batches, which bounds what a task holds of texts and results at once.
+
+    At the end the worker, which waits for other tasks, gives its free memory back.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def packed(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
