@@ -46,9 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's tokens, and whether they decode to its text again."""
-    file = tokenizer_file("byte_bpe_50k.json")
-    rows = bpe.decoded(bpe.encoded(docs, file), file)
-    return rows.select("doc_id", "lang", "source", "n_tokens", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    return bpe.encoded(docs, tokenizer_file("byte_bpe_50k.json")).select("doc_id", "lang", "source", "n_tokens", "ids", "lossless")
 
 
 STAGES = [
