@@ -347,33 +347,23 @@ def approx_median_by(df: DataFrame, group: str, col: str, accuracy: int = 1000)
 
 
 def frequent_values(df: DataFrame, col: str, min_share: float = 0.001,
-                    floor_share: float = 0.0005, sample_rows: int = 2_000_000,
-                    seed: int = 0, count_name: str = "estimated_rows") -> DataFrame:
+                    floor_share: float = 0.0005, count_name: str = "estimated_rows") -> DataFrame:
     """Values of ``col`` holding at least ``min_share`` of the rows, with their counts.
 
-    Candidates come from a reproducible row sample sized to hold about
-    ``sample_rows`` rows; at most 1/share values can reach a share, so the
-    candidate list has a proven size bound and is broadcast.  Candidates are
-    then counted exactly, and values between ``floor_share`` and
-    ``min_share`` are cut at the midpoint, so nothing below ``floor_share``
-    is listed.  No shuffle ever carries the full set of distinct values.
+    A mergeable frequent-items sketch over all rows names the candidates.  Its
+    counts are off by at most 3.5 / items of the rows, and it keeps 50 items for
+    each value that can reach ``floor_share``, so no frequent value is missed.
+    Candidates are then counted exactly, and values between ``floor_share`` and
+    ``min_share`` are cut at the midpoint, so nothing below ``floor_share`` is
+    listed.  No shuffle ever carries the full set of distinct values.
     """
-    n = df.count()
-    if n == 0:
-        return df.select(qcol(col), F.lit(0).cast("long").alias(count_name)).limit(0)
-    frac = min(1.0, sample_rows / n)
-    cand_share = floor_share * 0.8
+    most = int(2 / floor_share)
     keyed = df.select(qcol(col).alias("_v"))
-    if frac < 1.0:
-        sample = keyed.filter(F.rand(seed) < F.lit(frac))
-    else:
-        sample = keyed
-    min_sampled = max(1, int(cand_share * n * frac))
-    candidates = (sample.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-                  .filter(F.col("_c") >= min_sampled).select("_v"))
-    exact = (keyed.join(F.broadcast(candidates), "_v", "left_semi")
+    items = keyed.agg(F.expr(f"approx_top_k(_v, {most}, {25 * most})").alias("items"))
+    candidates = items.select(F.explode("items").alias("i")).select(F.col("i.item").alias("_v"))
+    exact = (keyed.join(F.broadcast(candidates), keyed["_v"].eqNullSafe(candidates["_v"]), "left_semi")
              .groupBy("_v").agg(F.count(F.lit(1)).alias(count_name)))
-    cut = (min_share + floor_share) / 2.0 * n
+    cut = (min_share + floor_share) / 2.0 * df.count()
     return exact.filter(F.col(count_name) >= F.lit(cut)).select(F.col("_v").alias(col), count_name)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,24 +9,14 @@ from pyspark.sql import functions as F
 from bugsight.functions.columns import numeric_columns
 from bugsight.operators import cleaning, history, profiling
 from bugsight.operators.joins import hot_keys
-from bugsight.session import fresh_path, work_path
+from bugsight.session import fresh_path
 from bugsight.sources import tables
-from bugsight.sources.versioned import commit_version, read_current
-
-# Folder of the current-state tables kept across runs; the suffix names the
-# storage layout, so tables written in another layout are never read.
-CURRENT_TABLES = "current-v2"
 
 # method_metrics promises that rows with equal record_id are copies, so
 # repeats are found by record_id alone instead of hashing every column.
 METRICS_KEY = ("record_id",)
 
 
-def source_tag(tables_dir: str) -> str:
-    """Short stable tag of a source folder, used to name its derived tables."""
-    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def distinct_metrics(spark: SparkSession, tables_dir: str, cols=None) -> DataFrame:
     """method_metrics with repeated rows kept once, optionally narrowed to ``cols``.
 
@@ -190,7 +179,19 @@ def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balance_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.balance_classes(cleaned_metrics(spark, tables_dir), "n_bugs", "record_id", seed=13).rows
+    """The balanced rows; the class sizes before and after are written beside them."""
+    balanced = cleaning.balance_classes(cleaned_metrics(spark, tables_dir), "n_bugs", "record_id", seed=13)
+    balanced.report.write.mode("errorifexists").parquet(fresh_path(spark, "reports", "class_sizes"))
+    return balanced.rows
+
+
+def balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class sizes before and after balancing, one row per class."""
+    cleaned = cleaned_metrics(spark, tables_dir, ["n_bugs"])
+    sizes = cleaning.balance_classes(cleaned, "n_bugs", "record_id", seed=13).report
+    return sizes.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("class_name"), F.col(f"{name}_before").alias("rows_before"), F.col(f"{name}_after").alias("rows_after"))
+        for name in ("clean", "buggy")])))
 
 
 def class_balance_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,13 +201,8 @@ def class_balance_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- commits ----------------------------------------------------------------------
 
 def commit_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all deliveries into the current commits table kept for this source."""
-    base = work_path(spark, CURRENT_TABLES, "commits", source_tag(tables_dir))
-    deliveries = tables.commits(spark, tables_dir)
-    current = read_current(spark, base)
-    merged = history.latest_delivery(deliveries) if current is None \
-        else history.merge_deliveries(current, deliveries)
-    return commit_version(spark, base, merged)
+    """The current row of each commit among all deliveries."""
+    return current_commits(spark, tables_dir)
 
 
 def commit_defect_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,13 +216,9 @@ def monthly_defect_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_method_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every commit snapshot into the current per-method table kept for this source."""
-    base = work_path(spark, CURRENT_TABLES, "method_snapshot", source_tag(tables_dir))
+    """The row of each method at its latest commit."""
     mm = distinct_metrics(spark, tables_dir, ["project", "long_name", "commit_hash", "loc", "mccc", "n_bugs"])
-    fresh = history.latest_method_snapshot(mm, current_commits(spark, tables_dir), hot_commits(spark, tables_dir))
-    current = read_current(spark, base)
-    merged = fresh if current is None else history.merge_snapshots(current, fresh)
-    return commit_version(spark, base, merged)
+    return history.latest_method_snapshot(mm, current_commits(spark, tables_dir), hot_commits(spark, tables_dir))
 
 
 def method_bug_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -23,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = root.get() if root.isDefined() else None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="bugsight-")
         spark.conf.set(_CONF_KEY, root)
@@ -55,14 +58,31 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def source_tag(spark: SparkSession, *paths: str) -> str:
+    """A tag of the files at these paths: it changes when one of them is replaced, added or removed."""
+    jvm, found = spark.sparkContext._jvm, []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(hpath):
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small text file atomically enough for completion markers."""
+    """Write a small text file at once: readers see the old text or the new one, never a part."""
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:12]}")
+    out = hpath.getFileSystem(conf).create(fresh, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hpath.getFileSystem(conf).getUri(), conf)
+    files.rename(fresh, hpath, options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

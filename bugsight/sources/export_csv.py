@@ -37,7 +37,7 @@ EXPORT_COLUMNS = [
 MISSING_TOKENS = ["NA", "N/A", "nan", "NULL", "None"]
 
 BYTE_ORDER_MARK = "﻿"
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

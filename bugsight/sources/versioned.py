@@ -25,10 +25,11 @@ _NAME = re.compile(r"^v[0-9]+-[0-9a-f]{8}$")
 
 
 def _pointer(spark: SparkSession, base: str) -> str | None:
-    """The committed version folder, or None when there is none (or the pointer is not ours)."""
+    """The committed version folder, or None when there is none.  A damaged pointer is an error, not a new table."""
     text = read_marker(spark, f"{base}/{_POINTER}")
-    name = text.strip() if text else ""
-    return name if _NAME.match(name) else None
+    if text is not None and not _NAME.match(text.strip()):
+        raise RuntimeError(f"{base}/{_POINTER} names no version: {text!r}")
+    return text and text.strip()
 
 
 def current_version(spark: SparkSession, base: str) -> int | None:
