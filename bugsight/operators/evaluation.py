@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 256
+STRETCH = 100_000
 
 
 SCORE_COLUMNS = ["model_version", "record_id", "label", "probability", "prediction"]
@@ -38,12 +39,6 @@ def score_groups(df: DataFrame, groups, score: str = "s", label: str = "label")
     )
 
 
-def _score_bucket(s: Column, buckets: int) -> Column:
-    """Monotone equal-width bucket of a score in [0, 1]; scores outside are clamped."""
-    b = F.floor(s * F.lit(buckets)).cast("int")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1))
-
-
 def _quantile_buckets(sg: DataFrame, groups, buckets: int) -> DataFrame:
     """Adds ``_b``: the number of a group's approximate score quantiles below the score.
 
@@ -55,7 +50,7 @@ def _quantile_buckets(sg: DataFrame, groups, buckets: int) -> DataFrame:
     g = list(groups)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sg.groupBy(*g).agg(F.percentile_approx("s", probs, 4 * buckets).alias("_cuts"))
-    return sg.join(cuts, g, "inner") \
+    return sg.join(F.broadcast(cuts), g, "inner") \
         .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("s")))).drop("_cuts")
 
 
@@ -86,7 +81,7 @@ def cumulative_by_score(sg: DataFrame, groups, buckets: int = BUCKETS) -> DataFr
         F.sum("neg").over(inside).alias("_ln"),
         F.row_number().over(Window.partitionBy(*g, "_b").orderBy(F.col("s").desc())).alias("_lk"),
     )
-    joined = local.join(offsets, [*g, "_b"], "inner")
+    joined = local.join(F.broadcast(offsets), [*g, "_b"], "inner")
     return joined.select(
         *g, "s", "pos", "neg",
         (F.col("_op") + F.col("_lp")).cast("long").alias("cum_pos"),
@@ -108,7 +103,7 @@ def roc_curve(df: DataFrame, groups=("model_version",), score: str = "s",
     g = list(groups)
     sg = score_groups(df, g, score, label)
     totals = class_totals(sg, g).filter((F.col("P") > 0) & (F.col("N") > 0))
-    cum = cumulative_by_score(sg, g).join(totals, g, "inner")
+    cum = cumulative_by_score(sg, g).join(F.broadcast(totals), g, "inner")
     points = cum.select(
         *g, "point", F.col("s").alias("threshold"),
         (F.col("cum_neg") / F.col("N")).alias("fpr"),
@@ -127,8 +122,12 @@ def exact_auc(df: DataFrame, groups=("model_version",), score: str = "s",
     and p positives, below c positives, adds n * (c + p / 2) / (P * N).
     Null when a class is absent.
     """
+    return _area(score_groups(df, groups, score, label), groups, name)
+
+
+def _area(sg: DataFrame, groups, name: str) -> DataFrame:
+    """Area from positives and negatives per group and score."""
     g = list(groups)
-    sg = score_groups(df, g, score, label)
     cum = cumulative_by_score(sg, g)
     part = F.col("neg") * (F.col("cum_pos") - F.col("pos") / F.lit(2.0))
     per = cum.groupBy(*g).agg(F.sum(part).alias("_a"), F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
@@ -137,26 +136,38 @@ def exact_auc(df: DataFrame, groups=("model_version",), score: str = "s",
 
 
 def curve_area(curve: DataFrame, groups=("model_version",)) -> DataFrame:
-    """Trapezoid area under a curve of (point, fpr, tpr) rows per group."""
+    """Trapezoid area under a curve of (point, fpr, tpr) rows per group, points numbered from 0 without gaps.
+
+    Each stretch of ``STRETCH`` points is summed by itself; its last point also
+    opens the next stretch, so no task holds a whole curve.
+    """
     g = list(groups)
-    w = Window.partitionBy(*g).orderBy("point")
-    steps = curve.select(*g, "point", "fpr", "tpr",
+    stretch = F.floor(F.col("point") / STRETCH)
+    opens_next = (F.col("point") + 1) % STRETCH == 0
+    parts = curve.select(*g, "point", "fpr", "tpr", F.explode(
+        F.when(opens_next, F.array(stretch, stretch + 1)).otherwise(F.array(stretch))).alias("_part"))
+    w = Window.partitionBy(*g, "_part").orderBy("point")
+    steps = parts.select(*g, "point", "fpr", "tpr",
                          F.lag("fpr").over(w).alias("_f0"), F.lag("tpr").over(w).alias("_t0"))
     return steps.groupBy(*g).agg(
         F.coalesce(F.sum((F.col("fpr") - F.col("_f0")) * (F.col("tpr") + F.col("_t0")) / 2.0),
                    F.lit(0.0)).alias("area"))
 
 
-def thinned_auc(df: DataFrame, groups=("model_version",), bins: int = 1000, score: str = "s",
+def thinned_auc(df: DataFrame, groups=("model_version",), bins: int = 2000, score: str = "s",
                 label: str = "label", name: str = "roc_auc") -> DataFrame:
-    """ROC area from a curve thinned to at most ``bins`` + 1 points per group.
+    """ROC area from a curve thinned to about ``bins`` points per group.
 
-    Scores are cut into equal-width bins and each bin acts as one threshold,
-    so the per-group work after the first aggregation is on ``bins`` rows.
+    Scores are cut at quantiles of the rows, so each bin holds a small share of
+    them however the scores crowd together; a score that is itself a cut, as
+    every frequent one is, has a bin of its own.
     """
     g = list(groups)
-    binned = df.withColumn("_s", _score_bucket(F.col(score), bins).cast("double") / F.lit(float(bins)))
-    return exact_auc(binned, g, "_s", label, name)
+    cuts = df.groupBy(*g).agg(F.percentile_approx(score, [i / bins for i in range(1, bins)], 5 * bins).alias("_cuts"))
+    place = F.size(F.filter("_cuts", lambda c: c < F.col("s"))) + F.size(F.filter("_cuts", lambda c: c <= F.col("s")))
+    binned = (score_groups(df, g, score, label).join(F.broadcast(cuts), g).groupBy(*g, place.cast("double").alias("s"))
+              .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    return _area(binned, g, name)
 
 
 def confusion_metrics(df: DataFrame, groups=("model_version",), label: str = "label",

@@ -228,7 +228,13 @@ def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
     """Exact distinct values per column, null counted as one value and NaN as one."""
     names = list(cols) if cols is not None else df.columns
     pairs = _typed_long(df, names).distinct()
-    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return _listed(df, names).join(counts, "column_name", "left").na.fill(0, ["distinct_values"])
+
+
+def _listed(df: DataFrame, names) -> DataFrame:
+    """One row per column, which also an empty table has."""
+    return df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -266,9 +272,10 @@ def profile(df: DataFrame) -> DataFrame:
                                none_d.alias("mean"), none_d.alias("stddev"), "min_text", "max_text"))
     stats = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     positions = df.sparkSession.createDataFrame(
-        [(n, p, type_name(t)) for n, (p, t) in info.items()], "column_name string, position int, data_type string")
+        [(n, p, type_name(t)) for n, (p, t) in info.items() if n in numeric + strings], "column_name string, position int, data_type string")
     distinct = distinct_counts(df)
-    joined = positions.join(stats, "column_name", "inner").join(distinct, "column_name", "left")
+    joined = (positions.join(stats, "column_name", "left").join(distinct, "column_name", "left")
+              .na.fill(0, ["rows", "nulls", "nans", "empties", "zeros"]))
     return joined.select(
         "position", "column_name", "data_type", "rows", "nulls", "nans", "empties", "zeros",
         F.try_divide(F.lit(100.0) * F.col("zeros"), F.col("rows")).alias("zero_pct"),
@@ -308,6 +315,7 @@ def summary_stats(df: DataFrame, cols=None) -> DataFrame:
             [], "column_name string, count bigint, mean double, stddev double, min_num double, "
                 "max_num double, min_text string, max_text string")
     out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    out = _listed(df, numeric + strings).join(out, "column_name", "left").na.fill(0, ["count"])
     order = F.create_map(*[x for n, i in pos.items() for x in (F.lit(n), F.lit(i))])
     return out.orderBy(F.element_at(order, F.col("column_name")))
 
@@ -386,7 +394,7 @@ def metric_correlation(df: DataFrame, target: str, cols=None) -> DataFrame:
     per = long.groupBy("column_name").agg(
         F.count_if(both).cast("long").alias("pairs"), F.covar_samp(x, y).alias("_c"),
         F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"))
-    return per.select(
-        "column_name", "pairs",
+    return _listed(df, names).join(per, "column_name", "left").select(
+        "column_name", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
         F.when((F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
                F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("correlation"))

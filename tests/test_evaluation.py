@@ -78,3 +78,18 @@ def test_crowded_scores_stay_exact_and_spread(spark):
     sg = ev.score_groups(df, ["model_version"])
     sizes = [r["count"] for r in ev._quantile_buckets(sg, ["model_version"], 64).groupBy("_b").count().collect()]
     assert max(sizes) <= 4 * 6000 / 64
+
+
+def test_thinned_area_of_crowded_scores(spark):
+    """Scores within a millionth of each other, and a frequent one among them."""
+    rows = spark.range(20_000).selectExpr(
+        "'v' as model_version", "if(id % 4 = 0, 0.5, 0.5 + id * 1e-11) as s", "cast(id * 7919 % 20000 < id as double) as label")
+    exact = ev.exact_auc(rows).first()["roc_auc"]
+    assert abs(ev.thinned_auc(rows).first()["roc_auc"] - exact) < 0.001
+
+
+def test_area_adds_up_over_stretches(spark, monkeypatch):
+    curve = spark.range(11).selectExpr("'v' as model_version", "id as point", "id / 10 as fpr", "sqrt(id / 10) as tpr")
+    whole = ev.curve_area(curve).first()["area"]
+    monkeypatch.setattr(ev, "STRETCH", 3)
+    assert abs(ev.curve_area(curve).first()["area"] - whole) < 1e-12

@@ -174,3 +174,13 @@ def test_summary_stats_agree_with_profile(spark):
         for a, b in ((r["mean"], p["mean"]), (r["min_num"], p["min_num"]), (r["max_num"], p["max_num"]),
                      (r["min_text"], p["min_text"]), (r["max_text"], p["max_text"])):
             assert (a is None and b is None) or a == b or (isinstance(a, float) and math.isnan(a) and math.isnan(b))
+
+
+def test_empty_table_has_a_row_per_column(spark):
+    from bugsight.operators import profiling as pr
+
+    none = spark.createDataFrame([], "a bigint, b double, c string")
+    assert {(r.column_name, r.distinct_values) for r in pr.distinct_counts(none).collect()} == {("a", 0), ("b", 0), ("c", 0)}
+    assert [(r.column_name, r.rows, r.nulls, r.distinct_values) for r in pr.profile(none).collect()] == [(c, 0, 0, 0) for c in "abc"]
+    assert [(r.column_name, r["count"]) for r in pr.summary_stats(none).collect()] == [(c, 0) for c in "abc"]
+    assert [(r.column_name, r.pairs, r.correlation) for r in pr.metric_correlation(none, "a").collect()] == [("b", 0, None)]
