@@ -24,10 +24,6 @@ def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
     return [f.name for f in df.schema.fields if is_numeric_type(f.dataType) and f.name not in skip]
 
 
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-
-
 def type_name(dtype: T.DataType) -> str:
     """Short SQL type name: string, bigint, double, int, ..."""
     return dtype.simpleString()

@@ -1,10 +1,9 @@
 """Evaluation of scored predictions: confusion metrics, ROC curves and areas.
 
 Scores are first reduced to one row per (group, distinct score) with the
-positive and negative counts at that score.  Running sums in score order
-are then taken inside fixed score buckets, and each bucket adds the totals
-of the buckets above it; the per-bucket table has at most ``BUCKETS`` rows
-per group, so no step puts a whole group's scores into one task.
+positive and negative counts at that score, then summed in score order by
+:mod:`bugsight.operators.running`, so no step puts a whole group's scores
+into one task.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 256
+from bugsight.operators.running import running_totals
+
 STRETCH = 100_000
 
 
@@ -39,55 +39,11 @@ def score_groups(df: DataFrame, groups, score: str = "s", label: str = "label")
     )
 
 
-def _quantile_buckets(sg: DataFrame, groups, buckets: int) -> DataFrame:
-    """Adds ``_b``: the number of a group's approximate score quantiles below the score.
-
-    Cut points come from the distinct scores of each group, so every bucket
-    holds about 1/buckets of them however the scores crowd together; the
-    cut table has ``buckets`` values per group.  Equal scores share a bucket
-    and the bucket index never decreases with the score.
-    """
-    g = list(groups)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sg.groupBy(*g).agg(F.percentile_approx("s", probs, 4 * buckets).alias("_cuts"))
-    return sg.join(F.broadcast(cuts), g, "inner") \
-        .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("s")))).drop("_cuts")
-
-
-def cumulative_by_score(sg: DataFrame, groups, buckets: int = BUCKETS) -> DataFrame:
+def cumulative_by_score(sg: DataFrame, groups) -> DataFrame:
     """Adds, per group in descending score order: ``cum_pos``/``cum_neg`` (rows with
-    score >= s) and ``point`` (1 for the highest distinct score).
-
-    Running sums are taken inside quantile buckets of the distinct scores,
-    and each bucket adds the totals of the buckets above it.
-    """
-    g = list(groups)
-    if not g:
-        return cumulative_by_score(sg.withColumn("_all", F.lit(0)), ["_all"], buckets).drop("_all")
-    with_b = _quantile_buckets(sg, g, buckets)
-    per_bucket = with_b.groupBy(*g, "_b").agg(
-        F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"), F.count(F.lit(1)).alias("_bk"))
-    above = Window.partitionBy(*g).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *g, "_b",
-        F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
-        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),
-        F.coalesce(F.sum("_bk").over(above), F.lit(0)).alias("_ok"),
-    )
-    inside = Window.partitionBy(*g, "_b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    local = with_b.select(
-        *g, "_b", "s", "pos", "neg",
-        F.sum("pos").over(inside).alias("_lp"),
-        F.sum("neg").over(inside).alias("_ln"),
-        F.row_number().over(Window.partitionBy(*g, "_b").orderBy(F.col("s").desc())).alias("_lk"),
-    )
-    joined = local.join(F.broadcast(offsets), [*g, "_b"], "inner")
-    return joined.select(
-        *g, "s", "pos", "neg",
-        (F.col("_op") + F.col("_lp")).cast("long").alias("cum_pos"),
-        (F.col("_on") + F.col("_ln")).cast("long").alias("cum_neg"),
-        (F.col("_ok") + F.col("_lk")).cast("int").alias("point"),
-    )
+    score >= s) and ``point`` (1 for the highest distinct score)."""
+    summed = running_totals(sg, list(groups), [F.col("s").desc()], {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")}, "point")
+    return summed.withColumn("point", F.col("point").cast("int"))
 
 
 def class_totals(sg: DataFrame, groups) -> DataFrame:
@@ -248,7 +204,7 @@ def top_fraction_precision(df: DataFrame, groups=("model_version",), fraction: f
     cum = cumulative_by_score(sg, g)
     totals = class_totals(sg, g).withColumn("rows", F.col("P") + F.col("N"))
     k = F.ceil(F.col("rows") * F.lit(fraction))
-    reached = cum.join(totals, g, "inner").filter((F.col("cum_pos") + F.col("cum_neg")) >= k)
+    reached = cum.join(F.broadcast(totals), g, "inner").filter((F.col("cum_pos") + F.col("cum_neg")) >= k)
     first = reached.groupBy(*g).agg(F.min_by(F.struct("cum_pos", "cum_neg"), "point").alias("_c"),
                                     F.first("rows").alias("rows"), F.first("P").alias("P"))
     flagged = F.col("_c.cum_pos") + F.col("_c.cum_neg")

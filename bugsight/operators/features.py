@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorAssembler, VectorSizeHint
@@ -77,23 +78,17 @@ def _tf_vector(df: DataFrame, tokens_col: str, out: str, buckets: int) -> DataFr
     return HashingTF(inputCol=tokens_col, outputCol=out, numFeatures=buckets).transform(df)
 
 
-_SPARSE = "struct<v:struct<indices:array<int>,values:array<double>>>"
-
-
 def hashed_token_counts(df: DataFrame, id_col: str = "record_id", sources=("long_name", "parent"),
                         buckets: int = BUCKETS) -> DataFrame:
     """Long form of hashed term counts: one row per (id, source, bucket) with tf > 0.
 
-    Expects ``<source>_tokens`` columns.  The sparse vectors are unpacked
-    through their JSON form, which keeps the work on the JVM and costs
-    O(non-zeros) per row.
+    Expects ``<source>_tokens`` columns.
     """
     parts = []
     for source in sources:
         hashed = _tf_vector(df.select(qcol(id_col), f"{source}_tokens"), f"{source}_tokens", "_tf", buckets)
-        sparse = F.from_json(F.to_json(F.struct(F.col("_tf").alias("v"))), _SPARSE)
-        pairs = hashed.select(qcol(id_col), F.arrays_zip(sparse["v"]["indices"].alias("bucket"),
-                                                         sparse["v"]["values"].alias("tf")).alias("_p"))
+        sparse = F.unwrap_udt("_tf")
+        pairs = hashed.select(qcol(id_col), F.arrays_zip(sparse["indices"].alias("bucket"), sparse["values"].alias("tf")).alias("_p"))
         parts.append(pairs.select(qcol(id_col), F.lit(source).alias("source"), F.inline("_p")))
     out = parts[0]
     for p in parts[1:]:
@@ -211,6 +206,29 @@ def text_token_columns(df: DataFrame, roles: Roles) -> DataFrame:
     return out
 
 
+def _without_each(cells: dict) -> Callable[[object], dict]:
+    """From each group's {key: (count, minimum, maximum)}, those of all groups but a given one.
+
+    A key's total, its two smallest minima and its two largest maxima answer for
+    every group, so the groups are gone through once.
+    """
+    totals: dict = {}
+    lows: dict = {}
+    highs: dict = {}
+    for group, own in cells.items():
+        for key, (n, low, high) in own.items():
+            totals[key] = totals.get(key, 0) + n
+            lows[key] = sorted([*lows.get(key, []), (low, group)], key=lambda x: x[0])[:2]
+            highs[key] = sorted([*highs.get(key, []), (high, group)], key=lambda x: -x[0])[:2]
+
+    def others(held: object) -> dict:
+        own = cells.get(held, {})
+        return {key: (total - own.get(key, (0,))[0], next(v for v, g in lows[key] if g != held), next(v for v, g in highs[key] if g != held))
+                for key, total in totals.items() if total > own.get(key, (0,))[0]}
+
+    return others
+
+
 @dataclass
 class FeatureModel:
     """Fitted layout and statistics of a defect feature vector.
@@ -299,11 +317,10 @@ class FeatureModel:
             counts.setdefault(g, {})[r[cat]] = r["_n"]
             range_parts.setdefault(g, []).append(
                 ([r[f"_lo{i}"] for i in range(len(metric_columns))], [r[f"_hi{i}"] for i in range(len(metric_columns))]))
-        cols = list(dict.fromkeys([roles.id_col, *roles.texts, *keys]))
+        carried = group or roles.id_col
+        cols = list(dict.fromkeys([carried, *roles.texts]))
         toks = text_token_columns(df.select(*[qcol(c) for c in cols]), roles)
-        hashed = hashed_token_counts(toks, roles.id_col, sources=roles.texts, buckets=buckets)
-        if group:
-            hashed = hashed.join(df.select(qcol(roles.id_col), qcol(group)), roles.id_col, "inner")
+        hashed = hashed_token_counts(toks, carried, sources=roles.texts, buckets=buckets)
         freq = {}
         agg = hashed.groupBy(*[qcol(k) for k in keys], "source", "bucket").agg(
             F.count(F.lit(1)).alias("d"), F.min("tf").alias("tf_min"), F.max("tf").alias("tf_max"))
@@ -342,29 +359,15 @@ class FeatureModel:
         roles = roles or Roles()
         metric_columns = list(metric_columns) if metric_columns is not None else roles.metric_columns(df)
         counts, freq, ranges = FeatureModel._group_stats(df, roles, metric_columns, group, buckets)
+        metric_cells = {g: {i: (1, lo, hi) for i, (lo, hi) in enumerate(zip(*both)) if lo is not None} for g, both in ranges.items()}
+        category_cells = {g: {p: (n, 0, 0) for p, n in cats.items()} for g, cats in counts.items()}
+        categories, terms, metrics = (_without_each(cells) for cells in (category_cells, freq, metric_cells))
         models = {}
         for held in counts:
-            others = [g for g in counts if g != held]
-            merged_counts: dict = {}
-            for g in others:
-                for p, n in counts[g].items():
-                    merged_counts[p] = merged_counts.get(p, 0) + n
-            merged_freq: dict = {}
-            for g in others:
-                for key, (d, tmin, tmax) in freq.get(g, {}).items():
-                    if key in merged_freq:
-                        d0, mn, mx = merged_freq[key]
-                        merged_freq[key] = (d0 + d, min(mn, tmin), max(mx, tmax))
-                    else:
-                        merged_freq[key] = (d, tmin, tmax)
-            lo, hi = [], []
-            for i in range(len(metric_columns)):
-                los = [ranges[g][0][i] for g in others if g in ranges and ranges[g][0][i] is not None]
-                his = [ranges[g][1][i] for g in others if g in ranges and ranges[g][1][i] is not None]
-                lo.append(min(los) if los else 0.0)
-                hi.append(max(his) if his else 0.0)
-            models[held] = FeatureModel.from_stats(merged_counts, merged_freq, lo, hi, roles,
-                                                   metric_columns, buckets)
+            spans = metrics(held)
+            lo, hi = ([spans.get(i, (0, 0.0, 0.0))[end] for i in range(len(metric_columns))] for end in (1, 2))
+            models[held] = FeatureModel.from_stats({p: n for p, (n, _, _) in categories(held).items()}, terms(held), lo, hi,
+                                                   roles, metric_columns, buckets)
         return models
 
     def _category_vector(self) -> Column:
@@ -467,9 +470,5 @@ class FeatureModel:
         return FeatureModel(**json.loads(read_marker(spark, path)))
 
 
-def as_vector(df: DataFrame, col: str = "features", out: str = "features_vec") -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.col(col)))
-
-
 def metric_feature_columns(df: DataFrame, id_col: str = "record_id", target: str = "n_bugs") -> list:
     return numeric_columns(df, exclude=(id_col, target))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bugsight.functions.time import days_between, utc_month, utc_week_monday
 from bugsight.operators.joins import split_hot_join
+from bugsight.operators.running import running_totals
 
 COMMIT_COLUMNS = ["commit_hash", "project", "committed_at", "ingested_at", "author_key",
                   "message", "files_changed", "parent_hashes"]
@@ -122,6 +123,43 @@ def method_bug_history(metrics: DataFrame, current_commits: DataFrame, hot=None)
     )
 
 
+def method_change_history(metrics: DataFrame, current_commits: DataFrame, hot=None) -> DataFrame:
+    """Per method and commit: its version number, what changed since the version before, and earlier buggy versions.
+
+    Of several records of a method at a commit the greatest record_id counts;
+    rows whose commit is unknown are skipped.  Versions follow the commit time.
+    """
+    rows = metrics.select("project", "long_name", "commit_hash", "record_id", "loc", "mccc", "n_bugs")
+    versions = latest_per_key(rows, ["project", "long_name", "commit_hash"], ["record_id"])
+    dated = split_hot_join(versions, current_commits.select("commit_hash", "committed_at"), "commit_hash", "inner", hot=hot)
+    history = Window.partitionBy("project", "long_name").orderBy("committed_at", "record_id")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    return dated.select(
+        "project", "long_name", "commit_hash", "record_id", "committed_at",
+        F.row_number().over(history).cast("long").alias("version"),
+        days_between(F.col("committed_at"), F.lag("committed_at").over(history)).alias("days_since_previous"),
+        (F.col("loc") - F.lag("loc").over(history)).alias("loc_change"),
+        (F.col("mccc") - F.lag("mccc").over(history)).alias("mccc_change"),
+        F.count(F.when(F.col("n_bugs") > 0, 1)).over(earlier).alias("earlier_buggy_versions"))
+
+
+def method_review_queue(snapshot: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each project's current methods by falling defect risk, with the lines read up to each.
+
+    A method's risk is its record's latest stored score (ties go to the greater
+    model version); methods without one come last, and equal risks go by name.
+    """
+    risk = F.get("probability", 1)
+    usable = scores.select("record_id", "model_version", "scored_at", risk.alias("probability_buggy")) \
+        .where(F.col("probability_buggy").isNotNull() & ~F.isnan("probability_buggy"))
+    latest = latest_per_key(usable, "record_id", ["scored_at", "model_version"]).drop("scored_at")
+    queue = snapshot.select("project", "long_name", "record_id", "loc").join(latest, "record_id", "left")
+    order = [F.col("probability_buggy").desc_nulls_last(), F.col("long_name").asc()]
+    ranked = running_totals(queue, ["project"], order, {"cumulative_loc": F.col("loc")}, "review_rank")
+    return ranked.select("project", "review_rank", "long_name", "record_id", "model_version", "probability_buggy",
+                         "loc", "cumulative_loc")
+
+
 def orphan_rows(metrics: DataFrame, commits: DataFrame, hot=None) -> DataFrame:
     """Metric rows whose commit_hash appears in no commit delivery (exact match)."""
     known = commits.select("commit_hash").distinct()

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsight.functions.columns import numeric_columns
-from bugsight.operators import cleaning, history, profiling
-from bugsight.operators.joins import hot_keys
+from bugsight.operators import cleaning, drift, history, profiling
+from bugsight.operators.joins import hot_keys, split_hot_join
 from bugsight.session import fresh_path
 from bugsight.sources import tables
 
@@ -226,6 +226,34 @@ def method_bug_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.method_bug_history(mm, current_commits(spark, tables_dir), hot_commits(spark, tables_dir))
 
 
+def method_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in each method from one analysed commit to the next."""
+    return history.method_change_history(tables.method_metrics(spark, tables_dir), current_commits(spark, tables_dir),
+                                         hot_commits(spark, tables_dir))
+
+
+def method_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which to review each project's methods; written as a table and returned from it."""
+    queue = history.method_review_queue(latest_method_snapshot(spark, tables_dir), tables.defect_scores(spark, tables_dir))
+    out = fresh_path(spark, "reports", "method_review_queue")
+    queue.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def metric_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How differently each metric is distributed in the newest fifth of the rows; written and returned."""
+    numeric = numeric_columns(tables.method_metrics(spark, tables_dir), exclude=("record_id",))
+    times = current_commits(spark, tables_dir).select("commit_hash", "committed_at")
+    hot = hot_commits(spark, tables_dir)
+    cut = drift.time_cut(split_hot_join(distinct_metrics(spark, tables_dir, ["commit_hash"]), times, "commit_hash", hot=hot),
+                         "committed_at")
+    dated = split_hot_join(distinct_metrics(spark, tables_dir, ["commit_hash", *numeric]), times, "commit_hash", hot=hot)
+    report = drift.distribution_drift(dated, numeric, F.unix_micros("committed_at") > F.lit(cut).cast("long"))
+    out = fresh_path(spark, "reports", "metric_drift")
+    report.coalesce(1).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def orphan_metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write metric rows whose commit is unknown for review; return counts per project."""
     orphans = history.orphan_rows(distinct_metrics(spark, tables_dir), tables.commits(spark, tables_dir),

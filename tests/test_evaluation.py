@@ -70,14 +70,11 @@ def test_top_fraction_includes_ties(spark):
     assert r["rows"] == 20 and r["flagged_rows"] == 3 and r["buggy_flagged"] == 2
 
 
-def test_crowded_scores_stay_exact_and_spread(spark):
+def test_crowded_scores_stay_exact(spark):
     rng = random.Random(11)
     pairs = [(int(rng.random() < 0.4), 0.5 + rng.random() * 1e-4) for _ in range(6000)]
     df = case_frame(spark, pairs)
     assert ev.exact_auc(df).first()["roc_auc"] == pytest.approx(brute_auc(pairs), abs=1e-12)
-    sg = ev.score_groups(df, ["model_version"])
-    sizes = [r["count"] for r in ev._quantile_buckets(sg, ["model_version"], 64).groupBy("_b").count().collect()]
-    assert max(sizes) <= 4 * 6000 / 64
 
 
 def test_thinned_area_of_crowded_scores(spark):
