@@ -7,19 +7,27 @@ folder and only then moves the pointer, so a failed merge leaves the
 previous version in place and readers never see a half-written table.  A
 retried merge writes a new attempt folder; nothing already written is
 overwritten or removed.
+
+A table changed by :func:`upsert` is dealt into slots by a hash of its key.
+A merge writes only the slots that the new rows fall into; the version's
+``_SLOTS`` file says where every slot lies.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bugsight.session import read_marker, write_marker
 
 _POINTER = "_CURRENT"
-
+SLOTS = 64
 
 _NAME = re.compile(r"^v[0-9]+-[0-9a-f]{8}$")
 
@@ -37,9 +45,47 @@ def current_version(spark: SparkSession, base: str) -> int | None:
     return None if name is None else int(name.split("-")[0][1:])
 
 
+def _slots(spark: SparkSession, folder: str) -> dict | None:
+    """Schema and slot folders of a version written by upsert, else None."""
+    text = read_marker(spark, f"{folder}/_SLOTS")
+    return None if text is None else json.loads(text)
+
+
+def _read(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_current(spark: SparkSession, base: str) -> DataFrame | None:
     name = _pointer(spark, base)
-    return None if name is None else spark.read.parquet(f"{base}/{name}")
+    if name is None:
+        return None
+    dealt = _slots(spark, f"{base}/{name}")
+    if dealt is None:
+        return spark.read.parquet(f"{base}/{name}")
+    return _read(spark, StructType.fromJson(dealt["schema"]), list(dealt["slots"].values()))
+
+
+def _new_name(version: int) -> str:
+    return f"v{version}-{uuid.uuid4().hex[:8]}"
+
+
+def upsert(spark: SparkSession, base: str, fresh: DataFrame, keys: list[str],
+           merge: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
+    """Commit ``merge(current, fresh)`` as a version, rewriting only the slots of ``fresh``'s keys.
+
+    ``merge`` decides each key by itself and keeps the columns.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+    old = _pointer(spark, base)
+    held = _slots(spark, f"{base}/{old}")["slots"] if old else {}
+    touched = {str(r.slot) for r in fresh.select(slot.alias("slot")).distinct().collect()}
+    folder = f"{base}/{_new_name(version)}"
+    if touched:
+        merged = merge(_read(spark, fresh.schema, [path for s, path in held.items() if s in touched]), fresh)
+        merged.withColumn("_slot", slot).repartitionByRange("_slot", *keys).write.mode("errorifexists").partitionBy("_slot").parquet(folder)
+    places = held | {s: f"{folder}/_slot={s}" for s in touched}
+    write_marker(spark, f"{folder}/_SLOTS", json.dumps({"schema": fresh.schema.jsonValue(), "slots": places}))
+    write_marker(spark, f"{base}/{_POINTER}", folder.rsplit("/", 1)[1])
 
 
 def commit_version(spark: SparkSession, base: str, df: DataFrame, version: int | None = None) -> DataFrame:
@@ -47,7 +93,7 @@ def commit_version(spark: SparkSession, base: str, df: DataFrame, version: int |
     if version is None:
         cur = current_version(spark, base)
         version = 0 if cur is None else cur + 1
-    name = f"v{version}-{uuid.uuid4().hex[:8]}"
+    name = _new_name(version)
     df.write.mode("errorifexists").parquet(f"{base}/{name}")
     write_marker(spark, f"{base}/{_POINTER}", name)
     return spark.read.parquet(f"{base}/{name}")
