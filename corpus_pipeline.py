@@ -1,8 +1,9 @@
 """Prepares a training corpus: from raw documents to a mixed, tokenized one.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that the
-next one works on; the last returns tokens.  Between stages the documents are
-written as Parquet, so a lost executor costs no more than the stage at hand.
+next one works on, with all their columns; the last returns tokens.  Between
+stages the documents are written as Parquet, so a lost executor costs no more
+than the stage at hand.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from bugsight.llm import bpe, jaccard_join, mixing, substring_dedup, toxicity
 from bugsight.llm.components import stored
 from bugsight.llm.queries import tokenizer_file
+from bugsight.llm.rows import packed, unpacked
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,15 +35,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; a document of which nothing is left goes."""
-    left = substring_dedup.remove_repeats(docs, keep_layout=True)
+    left = substring_dedup.remove_repeats(packed(docs, "doc_id", "text"), id_col="id", keep_layout=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return (left.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    kept = left.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
+    return unpacked(kept, docs.columns, "text", []).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix with target shares of the sources, shuffled; a document appears as often as the mix draws it."""
-    return mixing.drawn(mixing.mixed(docs)).select(*docs.columns)
+    table = packed(docs, "doc_id", "text").withColumn("source", F.col("row.source"))
+    return unpacked(mixing.drawn(mixing.mixed(table, id_col="id")), docs.columns, "text", [])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
