@@ -10,8 +10,9 @@ numeric field empty, a missing-value token, or a number of its type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The header the export tool writes, and each column's output name and type.
 EXPORT_HEADER = ("Project,Hash,LongName,Parent,LOC,LLOC,McCC,NOS,NUMPAR,CD,HVOL,MI,"
@@ -37,7 +38,7 @@ EXPORT_COLUMNS = [
 MISSING_TOKENS = ["NA", "N/A", "nan", "NULL", "None"]
 
 BYTE_ORDER_MARK = "﻿"
-_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
+_FIELD = r',(?:"(?:[^"]|"")*+"|[^,]*)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -72,10 +73,9 @@ def classify_lines(lines: DataFrame, header: str = EXPORT_HEADER, columns=EXPORT
     text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
     staged = lines.withColumn("_text", text)
     padded = F.concat(F.lit(","), F.col("_text"))
-    staged = staged.withColumn("_raw", F.regexp_extract_all(padded, F.lit(_FIELD), 1)) \
-        .withColumn("_whole", F.regexp_extract_all(padded, F.lit(_FIELD), 0))
+    staged = staged.withColumn("_whole", F.regexp_extract_all(padded, F.lit(_FIELD), 0))
     consumed = F.aggregate(F.col("_whole"), F.lit(0), lambda acc, x: acc + F.length(x))
-    staged = staged.withColumn("_f", F.transform(F.col("_raw"), _unquote)) \
+    staged = staged.withColumn("_f", F.transform(F.col("_whole"), lambda x: _unquote(F.substring(x, F.lit(2), F.length(x))))) \
         .withColumn("_tiled", consumed == F.length(padded))
 
     f = F.col("_f")
@@ -109,6 +109,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", "line").distinct()
 
 
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """Classified lines as an ingest stores them, partitioned by status: only rejected ones keep their raw text."""
+    return classify_lines(lines).withColumn("line", F.when(F.col("status") == "invalid", F.col("line")))
+
+
+def stored_schema(spark: SparkSession) -> StructType:
+    return kept_lines(spark.createDataFrame([], "file_name string, line_no long, line string")).schema
+
+
 def parsed_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("status") == "valid").select(*PARSED_COLUMNS)
 

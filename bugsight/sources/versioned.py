@@ -20,11 +20,11 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bugsight.session import read_marker, write_marker
+from bugsight.session import path_exists, read_marker, write_marker
 
 _POINTER = "_CURRENT"
 SLOTS = 64
@@ -69,21 +69,38 @@ def _new_name(version: int) -> str:
     return f"v{version}-{uuid.uuid4().hex[:8]}"
 
 
+def _slot(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+
+
+def _touched(spark: SparkSession, base: str, fresh: DataFrame, keys: list[str]) -> tuple[dict, set]:
+    """Where a keyed table's slots lie, and the slots that ``fresh``'s keys fall into."""
+    old = _pointer(spark, base)
+    held = _slots(spark, f"{base}/{old}")["slots"] if old else {}
+    return held, {str(r.slot) for r in fresh.select(_slot(keys).alias("slot")).distinct().collect()}
+
+
+def read_slots(spark: SparkSession, base: str, fresh: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
+    """The rows of a keyed table that can share a key with ``fresh``; none when the table is new."""
+    held, touched = _touched(spark, base, fresh, keys)
+    return _read(spark, schema, [path for s, path in held.items() if s in touched])
+
+
 def upsert(spark: SparkSession, base: str, fresh: DataFrame, keys: list[str],
            merge: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
     """Commit ``merge(current, fresh)`` as a version, rewriting only the slots of ``fresh``'s keys.
 
-    ``merge`` decides each key by itself and keeps the columns.
+    ``merge`` decides each key by itself and keeps the columns.  A slot is
+    written in even parts, whatever share of it one key has.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
-    old = _pointer(spark, base)
-    held = _slots(spark, f"{base}/{old}")["slots"] if old else {}
-    touched = {str(r.slot) for r in fresh.select(slot.alias("slot")).distinct().collect()}
+    held, touched = _touched(spark, base, fresh, keys)
     folder = f"{base}/{_new_name(version)}"
     if touched:
         merged = merge(_read(spark, fresh.schema, [path for s, path in held.items() if s in touched]), fresh)
-        merged.withColumn("_slot", slot).repartitionByRange("_slot", *keys).write.mode("errorifexists").partitionBy("_slot").parquet(folder)
-    places = held | {s: f"{folder}/_slot={s}" for s in touched}
+        spread = merged.withColumn("_slot", _slot(keys)).repartitionByRange("_slot", F.xxhash64(*merged.columns))
+        spread.write.mode("errorifexists").partitionBy("_slot").parquet(folder)
+    written = {s for s in touched if path_exists(spark, f"{folder}/_slot={s}")}
+    places = {s: path for s, path in held.items() if s not in touched} | {s: f"{folder}/_slot={s}" for s in written}
     write_marker(spark, f"{folder}/_SLOTS", json.dumps({"schema": fresh.schema.jsonValue(), "slots": places}))
     write_marker(spark, f"{base}/{_POINTER}", folder.rsplit("/", 1)[1])
 
