@@ -4,7 +4,9 @@ Five small transducers read the classes of a clause's words: insults, threats,
 targets, negation and reported speech.  Each keeps a little state and a weight;
 composed, they give each attack in a clause the product of the weights, so "you
 idiot" weighs more than "idiot", and "they said not an idiot" less.  A text's
-attacks add up and a fitted curve turns the sum into a probability.
+attacks add up and a fitted curve turns the sum into a probability.  Harmless
+texts have a learned word by chance now and then, the longer the more often, so
+the sum from which a text is toxic rises with its number of words.
 
 What the texts at hand use as insults is learned from labelled documents: words
 and stems that so many toxic documents have, and harmless ones don't, that it is
@@ -18,7 +20,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -27,11 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from bugsight.llm.rows import packed, slices, unpacked
-from bugsight.llm.samples import labelled_sample
+from bugsight.llm.samples import labelled_sample, labelled_texts
 
-#: Documents of each class that are learned from, and the length of the longest.
+#: Documents of each class that are learned from, and the length of the longest whose words are.
 FIT_DOCUMENTS = 3_000
 FIT_BYTES = 20_000
+#: Standard deviations that chance hits may lie above their mean.
+CHANCE_REACH = 3.0
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
 #: Words of the fixed classes in English, German, French and Spanish.
@@ -87,11 +91,16 @@ class Composed(dict):
 
 @dataclass
 class Grammar:
-    """Learned insults, as whole words and as stems, with their strength, and the attack weight from which a text is toxic."""
+    """Learned insults, as whole words and as stems, with their strength, and the attack weight from which a text is toxic.
+
+    That is limit, plus what chance brings: its mean and variance are given per word.
+    """
 
     words: dict[str, float]
     stems: dict[str, float]
     limit: float = 1.0
+    chance: float = 0.0
+    chance_variance: float = 0.0
 
     @cached_property
     def stem_lengths(self) -> list[int]:
@@ -121,13 +130,23 @@ class Grammar:
                 total += attack * strength
         return total
 
-    def probability(self, weight: float) -> float:
-        """0.7 at the limit."""
-        return 1 / (1 + 3 / 7 * math.exp(-max(-30.0, min(30.0, 4 * (weight / self.limit - 1)))))
+    def by_chance(self, n_words: int | np.ndarray) -> float | np.ndarray:
+        """The most weight that a harmless text of so many words is expected to have by chance."""
+        return self.chance * n_words + CHANCE_REACH * np.sqrt(self.chance_variance * n_words)
+
+    def probability(self, text: str) -> float:
+        """0.7 at the limit for the text's length."""
+        weight = self.weight(text)
+        limit = self.limit + (float(self.by_chance(count_words(text))) if weight else 0.0)
+        return 1 / (1 + 3 / 7 * math.exp(-max(-30.0, min(30.0, 4 * (weight / limit - 1)))))
+
 
+def count_words(text: str) -> int:
+    return sum(1 for _ in _WORD.finditer(text.lower()))
 
-def fitted(texts: list[str], toxic: np.ndarray, shortest_stem: int = 4, longest_stem: int = 8) -> Grammar:
-    """Learns the insults of labelled texts, then sets the limit; a harmless text above it counts as three missed ones.
+
+def learned(texts: list[str], toxic: np.ndarray, shortest_stem: int = 4, longest_stem: int = 8) -> Grammar:
+    """Learns the insults of labelled texts.
 
     Near copies count once.  A word may occur in one harmless text for six toxic
     ones, a stem in one for fifty.  Without toxic texts there is nothing to learn
@@ -164,15 +183,46 @@ def fitted(texts: list[str], toxic: np.ndarray, shortest_stem: int = 4, longest_
         rare_enough = harmless <= uses // (6 if pattern[-1] == "$" else 50)
         if uses > 1 and rare_enough and math.comb(uses + harmless, harmless) * share**uses * tried < 0.05:
             chosen[pattern] = uses / (uses + 10 * harmless)
-    grammar = Grammar({p[:-1]: s for p, s in chosen.items() if p[-1] == "$"},
-                      {p: s for p, s in chosen.items() if p[-1] != "$" and len(members[p]) > 2})
-    weights = np.array([grammar.weight(t) for t in texts])
-    steps = np.unique(weights)
-    if toxic.any() and len(steps) > 1:
-        cuts = (steps[1:] + steps[:-1]) / 2
-        wrong = [np.mean(weights[toxic == 1] < c) + 3 * np.mean(weights[toxic == 0] > c) if not toxic.all() else 0 for c in cuts]
-        grammar.limit = float(cuts[int(np.argmin(wrong))])
-    return grammar
+    return Grammar({p[:-1]: s for p, s in chosen.items() if p[-1] == "$"},
+                   {p: s for p, s in chosen.items() if p[-1] != "$" and len(members[p]) > 2})
+
+
+def limited(grammar: Grammar, weights: np.ndarray, n_words: np.ndarray, toxic: np.ndarray) -> Grammar:
+    """The grammar with its limit and what chance adds to it, from the weights and lengths of labelled texts.
+
+    Chance is measured on the harmless texts, as if they had one hit more: few
+    texts without any don't prove that there are none.  A harmless text above
+    the limit counts as three missed ones.
+    """
+    harmless = weights[toxic == 0]
+    if len(harmless):
+        read = max(1, n_words[toxic == 0].sum())
+        grammar = replace(grammar, chance=float((harmless.sum() + 1) / read), chance_variance=float(((harmless**2).sum() + 1) / read))
+    above = np.maximum(0.0, weights - grammar.by_chance(n_words))
+    steps = np.unique(above)
+    if not toxic.any() or len(steps) < 2:
+        return grammar
+    cuts = (steps[1:] + steps[:-1]) / 2
+    wrong = [np.mean(above[toxic == 1] < c) + 3 * np.mean(above[toxic == 0] > c) if len(harmless) else 0 for c in cuts]
+    return replace(grammar, limit=float(cuts[int(np.argmin(wrong))]))
+
+
+def fitted(docs: DataFrame, labels: DataFrame) -> Grammar:
+    """Learns insults from labelled documents of ordinary length, and the limit from labelled documents of any length.
+
+    Long texts are weighed where they lie; only their weights are collected.
+    """
+    grammar = learned(*labelled_sample(docs, labels, "toxic", FIT_DOCUMENTS, FIT_BYTES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch.column("text").to_pylist()
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(map(grammar.weight, texts), pa.float64()),
+                                              pa.array(map(count_words, texts), pa.int64())], names=["id", "label", "weight", "n_words"])
+
+    weighed = labelled_texts(docs, labels, "toxic", FIT_DOCUMENTS).mapInArrow(run, "id long, label int, weight double, n_words long")
+    rows = weighed.dropDuplicates(["id"]).orderBy("id").limit(2 * FIT_DOCUMENTS).collect()
+    return limited(grammar, *(np.array([r[c] for r in rows], np.float64) for c in ("weight", "n_words", "label")))
 
 
 def scored(docs: DataFrame, grammar: Grammar, id_col: str = "doc_id", text_col: str = "text", name: str = "toxicity") -> DataFrame:
@@ -181,7 +231,7 @@ def scored(docs: DataFrame, grammar: Grammar, id_col: str = "doc_id", text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            scores = [grammar.probability(grammar.weight(text or "")) for text in batch.column(0).to_pylist()]
+            scores = [grammar.probability(text or "") for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=["text", "row", name])
 
     result = table.mapInArrow(run, T.StructType([*table.schema.fields, T.StructField(name, T.DoubleType())]))
@@ -190,4 +240,4 @@ def scored(docs: DataFrame, grammar: Grammar, id_col: str = "doc_id", text_col:
 
 def toxicity(docs: DataFrame, labels: DataFrame, name: str = "toxicity") -> DataFrame:
     """Learns a grammar from the labelled documents that may be learned from and scores all documents with it."""
-    return scored(docs, fitted(*labelled_sample(docs, labels, "toxic", FIT_DOCUMENTS, FIT_BYTES)), name=name)
+    return scored(docs, fitted(docs, labels), name=name)

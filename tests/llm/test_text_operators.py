@@ -117,3 +117,20 @@ def test_grammar_weighs_clauses():
     assert grammar.weight("you fool") > plain > grammar.weight("not a fool") > 0 == grammar.weight("kind words")
     assert grammar.weight("kill you") > 0 == grammar.weight("kill time")
     assert grammar.weight("idiots") == plain > grammar.weight("she wrote fool") / 1.5
+
+
+def test_chance_hits_do_not_make_long_texts_toxic(spark):
+    # Words and labels made up for the test: "grobnik" is an insult that harmless texts have now and then.
+    draw = np.random.default_rng(7)
+
+    def text(n_words: int, insults: int) -> str:
+        words = ["".join(w) for w in draw.choice(list("abcdefghijklmnopqrstuvwxyz"), (n_words, 7))]
+        for at in range(insults):
+            words[at * n_words // insults] += ". Grobnik. "
+        return " ".join(words)
+
+    rows = [(i, text(40, 3), 1) for i in range(100)] + [(i, text(40, int(i % 40 == 0)), 0) for i in range(100, 500)]
+    rows += [(1_000, text(20_000, 5), None), (1_001, text(20_000, 500), None), (1_002, text(40, 3), None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity(table.drop("toxic"), table.drop("text"), name="score").where("doc_id >= 1000").collect()}
+    assert scores[1_000] < 0.7 <= min(scores[1_001], scores[1_002])
