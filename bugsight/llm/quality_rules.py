@@ -7,6 +7,11 @@ mergeable: they are built wherever the rows lie, however many a group has, and
 a language's sketch is merged from those of its sources.  A group too small to
 speak for itself goes by its language.
 
+Junk in more than a quarter of a group would widen its middle half until the junk
+fits in.  So no group counts as varying more than its language and the whole
+table do, measured from the group's median, which junk moves only by outnumbering
+the ordinary texts.
+
 Everything runs as DataFrame expressions; texts are read once and not shuffled.
 """
 
@@ -110,16 +115,29 @@ def _limits(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(f"m.{name}").alias(name) for name in RULES])
     groups = stored(groups, "sketches")
     langs = groups.groupBy(F.col("lang").alias("of")).agg(*[F.kll_merge_agg_double(name).alias(f"{name}_lang") for name in RULES])
-    both = groups.join(langs, groups["lang"].eqNullSafe(langs["of"]))
+    table = groups.agg(*[F.kll_merge_agg_double(name).alias(f"{name}_table") for name in RULES])
+    both = groups.join(langs, groups["lang"].eqNullSafe(langs["of"])).crossJoin(table)
     limits = []
     for name, least in RULES.items():
         sketch = F.when(F.col("n") >= LEAST_ROWS, F.col(name)).otherwise(F.col(f"{name}_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = REACH * F.greatest(high - low, F.lit(least))
-        limits += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
+        low, middle, high, width = _middle_half(sketch, least)
+        usual = []
+        for wider in (f"{name}_lang", f"{name}_table"):
+            _, its_middle, _, its_width = _middle_half(F.col(wider), least)
+            usual.append(its_width * F.greatest(F.lit(1.0), F.try_divide(middle, its_middle)))
+        # One width more, as it starts at the median: groups that vary no more than usual keep their own limits.
+        most = (REACH + 1) * F.least(*usual)
+        limits += [F.greatest(low - REACH * width, middle - most).alias(f"{name}_low"),
+                   F.least(high + REACH * width, middle + most).alias(f"{name}_high")]
     return both.select(F.col("lang").alias("l"), F.col("source").alias("s"), *limits)
 
 
+def _middle_half(sketch: Column, least: float) -> tuple[Column, Column, Column, Column]:
+    """Lower quartile, median and upper quartile, and the width between the quartiles, which is least at least."""
+    low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+    return low, middle, high, F.greatest(high - low, F.lit(least))
+
+
 def quality_filtered(docs: DataFrame, **columns: str) -> DataFrame:
     """The measures and the verdict of every row of docs; measures are written once and used for thresholds and filter."""
     return judged(stored(measured(docs, **columns), "measures"))

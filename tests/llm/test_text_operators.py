@@ -49,6 +49,16 @@ def test_adaptive_rules_follow_the_group(spark):
     assert [k for k, v in kept.items() if not v] == [(999, "a")]
 
 
+@pytest.mark.parametrize("size", [60, 150])
+def test_much_junk_does_not_pass_as_ordinary(spark, size):
+    # Texts made up for the test: a third of source c, and of the only source in "xx", is full of symbols.
+    rows = [(i, lang, s, s in "cd" and i % 3 == 0) for lang, s in (("en", "a"), ("en", "b"), ("en", "c"), ("xx", "d"))
+            for i in range(size if s in "cd" else 300)]
+    docs = [(i, " ".join(f"w{i}x{k}" + "#" * (junk and k % 60 < 15 + i % 30) for k in range(60)), lang, s) for i, lang, s, junk in rows]
+    found = quality_rules.quality_filtered(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")).collect()
+    assert {(r.doc_id, r.lang, r.source, not r.kept) for r in found} == set(rows)
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, "w " * (1 + i * 37 % 90), s) for i, s in enumerate(["a"] * 300 + ["b"] * 60 + ["c"] * 200 + [None] * 40)] + [(5_000, None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
