@@ -26,11 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, and repeated rows once.
 
-    Rows with the same id stay or go together; those without an id stay.
+    Rows are told apart by id and text: one with the id of a copy but another text
+    is no copy.  Rows without an id stay.
     """
-    groups = jaccard_join.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).distinct()
+    mark = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    marked = docs.select("doc_id", "text", mark.alias("mark"))
+    groups = jaccard_join.near_duplicates(marked, id_col="mark").select(F.col("doc_id").alias("mark"), "component_id").distinct()
+    members = stored(marked.select("doc_id", "mark").distinct().join(groups, "mark"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "mark"))["mark"].alias("mark"))
+    copies = members.join(first, "mark", "left_anti").select(F.col("mark").alias("_copy"))
+    return docs.join(copies, mark == F.col("_copy"), "left_anti").select(*docs.columns).distinct()
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -103,3 +103,10 @@ def test_near_copies_leave_one_document(spark, label_folder):
     docs = documents(spark, [(7, text, "en", "a", 1), (8, text + " end", "en", "b", 1), (9, "short", None, None, 1), (9, "short", None, None, 1)])
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, label_folder).select("doc_id").collect()
     assert sorted(r.doc_id for r in kept) == [7, 9]
+
+
+def test_a_copy_takes_no_other_text_of_its_id_along(spark, label_folder):
+    one, two = (" ".join(f"{letter}{i}" for i in range(100)) for letter in "vw")
+    docs = documents(spark, [(3, one, "en", "a", 1), (5, one + " end", "en", "a", 1), (5, two, "en", "a", 1), (9, two + " end", "en", "a", 1)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, label_folder).select("doc_id", "text").collect()
+    assert sorted(tuple(r) for r in kept) == [(3, one), (5, two)]
