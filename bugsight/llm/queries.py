@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsight.llm import bpe, exact_search, jaccard_join, mixing, perspectives, quality_classifier, quality_rules
-from bugsight.llm import substring_dedup, toxicity, url_filter
+from bugsight.llm import secret_scan, substring_dedup, toxicity, url_filter
 from bugsight.llm.samples import held_out
 
 #: Host and path that a URL's rule names, and what the rule decides.
@@ -85,3 +85,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = toxicity.toxicity(docs, _table(spark, tables_dir, "labels"), name="score")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of each document: counts and a checksum of those in plain sight, and the spans of all, hidden ones included."""
+    found = secret_scan.with_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s["depth"] == 0)
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS], F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
