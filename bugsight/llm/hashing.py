@@ -53,6 +53,19 @@ def _pieces(text: bytes) -> Iterator[bytes]:
         start = end
 
 
+def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of bytes, by where the runs start and end in codes."""
+    power, inverse = _powers_of_base(len(codes) + 1)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(_BYTE[codes] * power[: len(codes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts])
+
+
+def lower_case(text: bytes) -> np.ndarray:
+    """The bytes of a text with A-Z in lower case."""
+    return _LOWER[np.frombuffer(text, np.uint8)]
+
+
 def word_hashes(text: bytes, fold_case: bool = False) -> np.ndarray:
     """One hash per word of a UTF-8 text; fold_case lower-cases A-Z first."""
     found = [np.empty(0, np.uint64)]
@@ -62,10 +75,7 @@ def word_hashes(text: bytes, fold_case: bool = False) -> np.ndarray:
             codes = _LOWER[codes]
         edges = np.flatnonzero(np.diff(_SPACE[codes], prepend=True, append=True))
         starts, ends = edges[::2], edges[1::2]
-        power, inverse = _powers_of_base(len(codes) + 1)
-        total = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(_BYTE[codes] * power[: len(codes)], out=total[1:])
-        found.append(mix((total[ends] - total[starts]) * inverse[starts]))
+        found.append(run_hashes(codes, starts, ends))
     return found[1] if len(found) == 2 else np.concatenate(found)
 
 

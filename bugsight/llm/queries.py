@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugsight.llm import bpe, exact_search, jaccard_join, mixing, perspectives, quality_classifier, quality_rules
+from bugsight.llm import bpe, exact_search, jaccard_join, mixing, perspectives, phrases, quality_classifier, quality_rules
 from bugsight.llm import secret_scan, substring_dedup, toxicity, url_filter
 from bugsight.llm.samples import held_out
 
@@ -94,3 +94,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS], F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def distinctive_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together far more often than by chance."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
