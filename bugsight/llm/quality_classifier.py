@@ -74,7 +74,7 @@ class Network:
         halves = self.half_chunks(codes)
         chunks = np.vstack([halves[:-1] + halves[1:], halves[-1:]]) / (2 * HALF // STEP)
         units = np.maximum(chunks @ self.weights[2] + self.weights[3], 0)
-        units[first[1:] - 1] = -1  # these chunks would reach into the next text
+        units[first[1:] - 1] = units[first[1:] - 2] = -1  # these chunks reach into the spare half chunk or the next text
         best = np.maximum.reduceat(units, first[:-1])
         score = best @ self.weights[4] + self.weights[5]
         return 1 / (1 + np.exp(-np.clip(score, -30, 30))), chunks, units, best
@@ -92,8 +92,11 @@ class Network:
 
 
 def packed_bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts in one array, each filled up to at least two half chunks, and the half chunk at which each starts."""
-    halves = [max(2, -(-(len(t) + TAPS) // HALF)) for t in texts]
+    """The texts in one array, each filled up to at least two half chunks and a spare one, and the half chunk at which each starts.
+
+    The spare half chunk keeps filters at a text's end from reading the next text.
+    """
+    halves = [max(2, -(-(len(t) + TAPS) // HALF)) + 1 for t in texts]
     first = np.concatenate([[0], np.cumsum(halves)])
     codes = np.frombuffer(b"".join(t.ljust(n * HALF, b"\0") for t, n in zip(texts, halves, strict=True)) + bytes(HALF), np.uint8)
     return codes, first

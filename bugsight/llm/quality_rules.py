@@ -2,10 +2,11 @@
 
 Fixed cutoffs that suit one source reject another's ordinary texts.  Here each
 measure's quantiles are sketched per language and source, and a text fails a
-rule only if it lies far outside its own group's middle half.  The sketches are
-mergeable: they are built wherever the rows lie, however many a group has, and
-a language's sketch is merged from those of its sources.  A group too small to
-speak for itself goes by its language.
+rule only if it lies far outside its own group's middle half.  A sketch counts
+values in bins of 2% width, so it is mergeable and the same in every run: it is
+built wherever the rows lie, however many a group has, and a language's sketch is
+merged from those of its sources.  The fewer rows a small group has, the more
+its thresholds lean on those of its language.
 
 Junk in more than a quarter of a group would widen its middle half until the junk
 fits in.  So no group counts as varying more than its language and the whole
@@ -17,7 +18,9 @@ Everything runs as DataFrame expressions; texts are read once and not shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugsight.llm.components import stored
@@ -31,9 +34,12 @@ RULES = {
     "chars_per_word": 0.4,
     "capitals": 0.02,
 }
-#: Widths of the middle half that a text may lie beyond it, and rows that a group needs for thresholds of its own.
+#: Widths of the middle half that a text may lie beyond it, and rows from which a group's thresholds are all its own.
 REACH = 6.0
-LEAST_ROWS = 100
+OWN_ROWS = 100
+#: Ratio of a bin's ends, and the value below which all count as 0.
+BIN_RATIO = 1.02
+LEAST_VALUE = 1e-9
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -104,38 +110,50 @@ def judged(measures: DataFrame, least_words: int = 50, most_repeated_percent: in
     limits = _limits(rows)
     joined = rows.join(limits, rows["lang"].eqNullSafe(limits["l"]) & rows["source"].eqNullSafe(limits["s"]), "left")
     failed = F.array_compact(F.array(*[
-        F.when((F.col(f"m.{name}") > F.col(f"{name}_high")) | (F.col(f"m.{name}") < F.col(f"{name}_low")), F.lit(name)) for name in RULES]))
+        F.when((F.col(f"m.{name}") > F.col(f"{name}.high")) | (F.col(f"m.{name}") < F.col(f"{name}.low")), F.lit(name)) for name in RULES]))
     return joined.select(*measures.columns, "base_failed", failed.alias("failed_rules"),
                          (~F.col("base_failed") & (F.size(failed) == 0)).alias("kept"))
 
 
 def _limits(rows: DataFrame) -> DataFrame:
-    """Lowest and highest allowed value of each measure by language (l) and source (s)."""
-    groups = rows.where("not base_failed").groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(f"m.{name}").alias(name) for name in RULES])
-    groups = stored(groups, "sketches")
-    langs = groups.groupBy(F.col("lang").alias("of")).agg(*[F.kll_merge_agg_double(name).alias(f"{name}_lang") for name in RULES])
-    table = groups.agg(*[F.kll_merge_agg_double(name).alias(f"{name}_table") for name in RULES])
-    both = groups.join(langs, groups["lang"].eqNullSafe(langs["of"])).crossJoin(table)
-    limits = []
-    for name, least in RULES.items():
-        sketch = F.when(F.col("n") >= LEAST_ROWS, F.col(name)).otherwise(F.col(f"{name}_lang"))
-        low, middle, high, width = _middle_half(sketch, least)
-        usual = []
-        for wider in (f"{name}_lang", f"{name}_table"):
-            _, its_middle, _, its_width = _middle_half(F.col(wider), least)
-            usual.append(its_width * F.greatest(F.lit(1.0), F.try_divide(middle, its_middle)))
-        # One width more, as it starts at the median: groups that vary no more than usual keep their own limits.
-        most = (REACH + 1) * F.least(*usual)
-        limits += [F.greatest(low - REACH * width, middle - most).alias(f"{name}_low"),
-                   F.least(high + REACH * width, middle + most).alias(f"{name}_high")]
-    return both.select(F.col("lang").alias("l"), F.col("source").alias("s"), *limits)
-
-
-def _middle_half(sketch: Column, least: float) -> tuple[Column, Column, Column, Column]:
-    """Lower quartile, median and upper quartile, and the width between the quartiles, which is least at least."""
-    low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-    return low, middle, high, F.greatest(high - low, F.lit(least))
+    """For each language (l) and source (s), a column per rule with the lowest and highest value allowed."""
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), _bin(F.col(f"m.{name}")).alias("bin")) for name in RULES]))
+    sketches = stored(rows.where("not base_failed").select("lang", "source", values.alias("v"))
+                      .groupBy("lang", "source", "v.name", "v.bin").agg(F.count("*").alias("n")), "sketches")
+    own = _middle_halves(sketches, "own", "lang", "source")
+    lang = _middle_halves(sketches, "language", "lang").withColumnsRenamed({"lang": "of", "name": "of_name"})
+    table = _middle_halves(sketches, "table").withColumnRenamed("name", "rule")
+    every = own.join(lang, own["lang"].eqNullSafe(lang["of"]) & (own["name"] == lang["of_name"])).join(F.broadcast(table), F.col("name") == F.col("rule"))
+
+    share = F.least(F.col("own.n") / OWN_ROWS, F.lit(1.0))
+    low, middle, high = (share * F.col(f"own.{q}") + (1 - share) * F.col(f"language.{q}") for q in ("low", "middle", "high"))
+    least = F.element_at(F.create_map(*[F.lit(x) for rule in RULES.items() for x in rule]), F.col("name"))
+    width = F.greatest(high - low, least)
+    usual = F.least(*[F.greatest(F.col(f"{wider}.high") - F.col(f"{wider}.low"), least)
+                      * F.greatest(F.lit(1.0), F.coalesce(F.try_divide(middle, F.col(f"{wider}.middle")), F.lit(1.0))) for wider in ("language", "table")])
+    # One width more, as it starts at the median: groups that vary no more than usual keep their own limits.
+    most = (REACH + 1) * usual
+    limit = F.struct(F.greatest(low - REACH * width, middle - most).alias("low"), F.least(high + REACH * width, middle + most).alias("high"))
+    return (every.withColumn("limit", limit).groupBy(F.col("lang").alias("l"), F.col("source").alias("s"))
+            .agg(*[F.max(F.when(F.col("name") == name, F.col("limit"))).alias(name) for name in RULES]))
+
+
+def _bin(value: Column) -> Column:
+    """The number of a value's bin; null for 0."""
+    return F.when(value > LEAST_VALUE, F.ceil(F.log(value) / math.log(BIN_RATIO)).cast("int"))
+
+
+def _middle_halves(sketches: DataFrame, name: str, *group: str) -> DataFrame:
+    """For each group and rule, a column of this name with the quartiles low, middle and high, and the number n of rows."""
+    bins = sketches.groupBy(*group, "name", "bin").agg(F.sum("n").alias("n"))
+    rule = Window.partitionBy(*group, "name")
+    up_to = F.sum("n").over(rule.orderBy(F.col("bin").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    value = F.coalesce(F.pow(F.lit(BIN_RATIO), F.col("bin") - 0.5), F.lit(0.0))
+    counted = bins.select(*group, "name", value.alias("value"), up_to.alias("up_to"), F.sum("n").over(rule).alias("rows"))
+    quartiles = [F.min(F.when(F.col("up_to") >= q * F.col("rows"), F.col("value"))).alias(q_name)
+                 for q, q_name in ((0.25, "low"), (0.5, "middle"), (0.75, "high"))]
+    found = counted.groupBy(*group, "name").agg(*quartiles, F.max("rows").alias("n"))
+    return found.select(*group, "name", F.struct("low", "middle", "high", "n").alias(name))
 
 
 def quality_filtered(docs: DataFrame, **columns: str) -> DataFrame:
