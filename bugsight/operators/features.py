@@ -194,7 +194,7 @@ class Roles:
     def metric_columns(self, df: DataFrame) -> list:
         if self.metrics is not None:
             return list(self.metrics)
-        return numeric_columns(df, exclude=(self.id_col, self.target))
+        return numeric_columns(df, exclude=(self.id_col, self.target, "label"))  # the label is the target, made binary
 
 
 def text_token_columns(df: DataFrame, roles: Roles) -> DataFrame:

@@ -59,12 +59,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def source_tag(spark: SparkSession, *paths: str) -> str:
-    """A tag of the files at these paths: it changes when one of them is replaced, added or removed."""
+    """A tag of the files at and below these paths: it changes when one of them is replaced, added or removed."""
     jvm, found = spark.sparkContext._jvm, []
     for path in paths:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for status in fs.listStatus(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
             found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
 
