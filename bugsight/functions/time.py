@@ -31,3 +31,9 @@ def utc_week_monday(ts: Column) -> Column:
 def days_between(later: Column, earlier: Column) -> Column:
     """Fractional days from ``earlier`` to ``later``."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(_MICROS_PER_DAY))
+
+
+def wall_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00 to a time without zone, with microseconds."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (ts.cast("timestamp_ntz") - start).cast("interval second").cast("decimal(20,6)")
