@@ -270,3 +270,18 @@ def riskiest_classes(metrics: DataFrame, n: int = 50) -> DataFrame:
     top = per.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "project", "parent", "method_rows", "buggy_rows", "total_bugs", "mean_mccc")
+
+
+def class_totals(methods: DataFrame) -> DataFrame:
+    """Per project, commit and class (parent): methods, their summed and largest metrics, bugs, and the label 1.0 if there are any.
+
+    Negative bug counts are skipped like nulls; the label is null where no method has a count.
+    """
+    warnings = [F.sum(f"warning_{kind}") for kind in ("critical", "major", "minor")]
+    some = F.coalesce(*warnings).isNotNull()
+    classes = methods.groupBy("project", "commit_hash", "parent").agg(
+        F.count(F.lit(1)).alias("methods"), F.sum("loc").alias("loc"), F.sum("nos").alias("nos"), F.sum("mccc").alias("mccc"),
+        F.max("mccc").alias("max_mccc"), F.max("nl").alias("max_nl"),
+        F.when(some, sum((F.coalesce(w, F.lit(0)) for w in warnings), F.lit(0))).cast("long").alias("violations"),
+        F.sum(F.when(F.col("n_bugs") >= 0, F.col("n_bugs"))).alias("n_bugs"))
+    return classes.withColumn("label", (F.col("n_bugs") > 0).cast("double"))

@@ -134,6 +134,27 @@ def grand_total(df: DataFrame, measure: str = "n_bugs") -> DataFrame:
     )
 
 
+def totals_by_level(df: DataFrame, measure: str, levels: dict[str, str]) -> DataFrame:
+    """Totals of a measure at nested levels: level, the level columns, rows, buggy_rows (above 0) and total_bugs.
+
+    ``levels`` maps each level's name to the column that it adds to the level
+    above; 'all' is the whole table and always has a row.  Columns that a level
+    doesn't use are null.  The rows are added up once, at the lowest level.
+    """
+    columns = list(levels.values())
+    lowest = df.groupBy(*[qcol(c) for c in columns]).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(qcol(measure) > 0).alias("buggy_rows"), F.sum(qcol(measure)).alias("total_bugs"))
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "buggy_rows")] + [F.sum("total_bugs").cast("long").alias("total_bugs")]
+    # In grouping ids of a rollup, each unused column sets one more bit from the right.
+    unused = {(1 << n) - 1: name for n, name in enumerate(reversed(levels))}
+    names = F.create_map(*[F.lit(x) for pair in unused.items() for x in pair])
+    rolled = lowest.rollup(*[qcol(c) for c in columns]).agg(F.grouping_id().cast("int").alias("_unused"), *totals)
+    nested = rolled.where(F.col("_unused").isin(list(unused))).withColumn("level", names[F.col("_unused")])
+    whole = lowest.agg(*totals).withColumn("level", F.lit("all"))
+    wanted = ["level", *columns, "rows", "buggy_rows", "total_bugs"]
+    return nested.select(*[qcol(c) for c in wanted]).unionByName(whole, allowMissingColumns=True)
+
+
 def _typed_long(df: DataFrame, names) -> DataFrame:
     """(column_name, d, l, s) rows: each cell in the slot of its type, nulls kept.
 

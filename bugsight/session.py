@@ -13,7 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -43,6 +43,13 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def written(frame: DataFrame, *parts: str) -> DataFrame:
+    """The frame, written to a fresh path below the checkpoint folder and read back, so that nothing before it runs again."""
+    path = fresh_path(frame.sparkSession, *parts)
+    frame.write.mode("errorifexists").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked through Hadoop so any filesystem works."""
     jvm = spark.sparkContext._jvm
