@@ -37,14 +37,6 @@ def latest_delivery(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(deliveries.select(*COMMIT_COLUMNS), "commit_hash", ["ingested_at"])
 
 
-def merge_deliveries(current: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert new deliveries into a current commits table; older arrivals change nothing.
-
-    The result does not depend on the order in which batches are merged.
-    """
-    return latest_delivery(current.select(*COMMIT_COLUMNS).unionByName(new.select(*COMMIT_COLUMNS)))
-
-
 def per_commit_metrics(metrics: DataFrame) -> DataFrame:
     """Metric rows aggregated per (commit_hash, project): rows, buggy rows, bugs."""
     return metrics.groupBy("commit_hash", "project").agg(
@@ -100,12 +92,6 @@ def latest_method_snapshot(metrics: DataFrame, current_commits: DataFrame, hot=N
                           ["committed_at", "record_id"])
 
 
-def merge_snapshots(current: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert dated method rows into a snapshot table (latest commit, then record id, wins)."""
-    both = current.select(*SNAPSHOT_COLUMNS).unionByName(new.select(*SNAPSHOT_COLUMNS))
-    return latest_per_key(both, ["project", "long_name"], ["committed_at", "record_id"])
-
-
 def method_bug_history(metrics: DataFrame, current_commits: DataFrame, hot=None) -> DataFrame:
     """Per (project, long_name): commits, buggy commits, bugs, first and last known commit time."""
     per = metrics.groupBy("project", "long_name", "commit_hash").agg(

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bugsight.functions.time import wall_seconds
-from bugsight.session import fresh_path, path_exists
+from bugsight.session import fresh_path
 from bugsight.sources import tables
-from bugsight.streaming.jobs import finished, table_stream, writer
+from bugsight.streaming.jobs import arrived, finished, start_append, table_stream, writer
 
 EVENTS = "events"
 _STORED = "user_id long, ts timestamp_ntz, mark long, step long, day long"
@@ -28,11 +28,6 @@ _PAIRS = ("user_id long, click_id long, purchase_id long, clicked_at timestamp_n
           "click_mark long, purchase_mark long")
 
 
-def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table that a stream has appended to; empty if it has not written yet."""
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-
-
 def _distinct_mark(events: DataFrame):
     """A hash of the whole row: rows that are equal in every column count once."""
     return F.xxhash64(*[F.col(f"`{c}`") for c in events.columns])
@@ -55,7 +50,7 @@ def start_steps(events: DataFrame, out: str, gap_hours: int, available_now: bool
         batch.distinct().repartitionByRange("day", "user_id", "ts").write.mode("append").partitionBy("day").parquet(f"{out}/events")
         touched = batch.select("day", "step", "user_id").distinct()
         days = [row.day for row in touched.select("day").distinct().collect()]
-        stored = _written(spark, f"{out}/events", _STORED).where(F.col("day").isin(days)).distinct()
+        stored = arrived(spark, f"{out}/events", _STORED).where(F.col("day").isin(days)).distinct()
         counts = stored.join(touched, ["day", "step", "user_id"], "left_semi").groupBy("user_id", "step").agg(
             F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("events"))
         counts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/steps")
@@ -70,7 +65,7 @@ def sessions(spark: SparkSession, out: str, gap_hours: int) -> DataFrame:
     one that ``out`` was written with.
     """
     latest = F.max_by(F.struct("first", "last", "events"), "batch").alias("s")
-    steps = _written(spark, f"{out}/steps", _STEPS).groupBy("user_id", "step").agg(latest).select("user_id", "s.*")
+    steps = arrived(spark, f"{out}/steps", _STEPS).groupBy("user_id", "step").agg(latest).select("user_id", "s.*")
     in_order = Window.partitionBy("user_id").orderBy("first")  # a user has few steps: their number grows with time, not with events
     silence = F.col("first") - F.lag("last").over(in_order)
     starts = F.coalesce(silence > F.make_dt_interval(hours=F.lit(gap_hours)), F.lit(True)).cast("int")
@@ -85,7 +80,7 @@ def silences(spark: SparkSession, out: str, hours: int) -> DataFrame:
     Now is the time of the latest event of all users.
     """
     ends = sessions(spark, out, hours).select("user_id", F.col("session_end").alias("last_seen"))
-    now = _written(spark, f"{out}/steps", _STEPS).agg(F.max("last").alias("now"))
+    now = arrived(spark, f"{out}/steps", _STEPS).agg(F.max("last").alias("now"))
     alerts = ends.withColumn("alert_at", F.col("last_seen") + F.make_dt_interval(hours=F.lit(hours)))
     return alerts.join(F.broadcast(now), F.col("alert_at") <= F.col("now")).drop("now")
 
@@ -129,12 +124,12 @@ def start_followups(clicks: DataFrame, purchases: DataFrame, out: str, lateness:
         meets &= F.expr("purchase_id_time >= click_id_time - interval 2 hours and purchase_id_time <= click_id_time + interval 3 hours")
     pairs = left.join(right, meets).select(F.col("click_id_user").cast("long").alias("user_id"), "click_id", "purchase_id", "clicked_at", "purchased_at",
                                            "click_mark", "purchase_mark")
-    return writer(pairs, f"{out}/_checkpoint", available_now).format("parquet").option("path", f"{out}/pairs").start()
+    return start_append(pairs, f"{out}/pairs", available_now)
 
 
 def followups(spark: SparkSession, out: str) -> DataFrame:
     """The pairs found so far; those of repeated rows count once."""
-    pairs = _written(spark, f"{out}/pairs", _PAIRS)
+    pairs = arrived(spark, f"{out}/pairs", _PAIRS)
     return pairs.distinct().select("user_id", "click_id", "purchase_id", "clicked_at", "purchased_at")
 
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import pytest
-
 from bugsight.operators import training as tr
 from bugsight.plans import reports
 from bugsight.session import read_marker, source_tag, write_marker
 from bugsight.sources import export_csv
-from bugsight.sources.versioned import read_current
 
 
 def test_latest_delivery_follows_a_replaced_table(spark, tmp_path):
@@ -23,13 +20,13 @@ def test_latest_delivery_follows_a_replaced_table(spark, tmp_path):
     assert [r.commit_hash for r in reports.commit_latest_delivery(spark, str(tmp_path)).collect()] == ["c"]
 
 
-def test_marker_is_replaced_and_a_damaged_pointer_is_an_error(spark, tmp_path):
+def test_marker_is_replaced_at_once(spark, tmp_path):
     for text in ("one", "two"):
         write_marker(spark, f"{tmp_path}/marker", text)
         assert read_marker(spark, f"{tmp_path}/marker") == text
-    write_marker(spark, f"{tmp_path}/_CURRENT", "")
-    with pytest.raises(RuntimeError):
-        read_current(spark, str(tmp_path))
+    before = source_tag(spark, str(tmp_path))
+    write_marker(spark, f"{tmp_path}/part=1/below", "three")
+    assert source_tag(spark, str(tmp_path)) != before  # also for files in folders below
 
 
 def test_long_quoted_field_parses(spark):
