@@ -66,8 +66,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which pages' URLs to allow or block, by given rules and by rules mined from their decisions."""
-    return url_filter.filtered(_table(spark, tables_dir, "pages"), URL_RULES)
+    """Which pages' URLs to allow or block, by given rules and by rules mined from people's decisions."""
+    decisions = _table(spark, tables_dir, "url_decisions").select("decision_id", "url", "decision").distinct()
+    return url_filter.filtered(_table(spark, tables_dir, "pages"), URL_RULES, decisions)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 from collections import Counter
@@ -160,6 +161,26 @@ def test_longest_url_rule_wins_and_rules_are_mined(spark):
     assert rows[len(urls) - 1].verdict == "block" and rows[len(urls) - 1].rule is None
 
 
+def test_long_paths_are_mined_in_time_and_as_brute_force_says(spark):
+    # URLs and decisions made up for the test: 5% share a path of 30 segments.
+    draw = np.random.default_rng(3)
+    long = "/".join(f"deep{chr(97 + i)}" for i in range(26)) + "/x/y/z/end"
+    labels = []
+    for i in range(600):
+        parts = sorted(draw.choice(["loan", "news", "bet", "blog", "shop"], 2, replace=False))
+        url = f"http://a{i}.net/{long}" if i % 20 == 0 else f"http://a{i}.net/{'/'.join(parts)}"
+        labels.append((url, "blocked" if i % 20 == 0 or parts == ["bet", "loan"] or i % 97 == 0 else ["allowed", None][i % 50 == 1]))
+    pages = [f"http://new.net/{'/'.join(p)}" for p in (["loan"], ["bet", "loan"], ["bet", "blog"], ["deepc"], ["news", "bet", "loan"])] + [None, "http://other.org"]
+    sets = [({t for t in re.split(r"[/:]+", url) if t} | {"net"}, label) for url, label in labels if label]
+    frequent = [rule for size in (1, 2) for rule in itertools.combinations(["loan", "news", "bet", "blog", "shop", "deepc", "net"], size)]
+    sure = {rule for rule in frequent for held in [[label for tokens, label in sets if set(rule) <= tokens]]
+            if len(held) >= 0.02 * len(sets) and held.count("blocked") >= 0.8 * len(held)}
+    want = {i: "block" if any(set(rule) <= set(re.split(r"[/:.]+", url or "")) for rule in sure) else "allow" for i, url in enumerate(pages)}
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+    found = url_filter.filtered(table, {}, spark.createDataFrame(labels, "url string, decision string"), support=0.02)
+    assert {r.page_id: r.verdict for r in found.collect()} == want and set(want.values()) == {"allow", "block"}
+
+
 @pytest.mark.parametrize("label, scored", [("toxic", toxicity.toxicity), ("quality", quality_classifier.quality)])
 def test_classifiers_on_held_out_rows(spark, label, scored):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
