@@ -11,6 +11,7 @@ from bugsight.operators import history, periods, profiling
 from bugsight.operators.ancestry import nearest_marked_ancestor
 from bugsight.operators.exports import export_diff
 from bugsight.operators.joins import split_hot_join
+from bugsight.operators.properties import property_profile
 from bugsight.operators.running import last_known
 from bugsight.plans.reports import current_commits, hot_commits
 from bugsight.session import fresh_path, written
@@ -80,3 +81,8 @@ def class_defect_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     classes = history.class_totals(methods)
     classes.repartitionByRange("project", "commit_hash", "parent").write.partitionBy("project").parquet(out)
     return spark.read.schema(classes.schema).parquet(out).select(*classes.columns)
+
+
+def event_property_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which properties the events carry, with the types and ranges of their values."""
+    return property_profile(tables.read_table(spark, tables_dir, "events"), "props")
