@@ -64,7 +64,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     candidates, covered = [], []
     for length in range(2, most_words + 1):
         frequent = Frequent.of(level)
-        level = stored(_grown(_counted(texts, length, frequent).where(F.col("n") >= least_count), level), f"phrases-{length}")
+        pairs = _counted(texts, length, frequent).where(F.col("n") >= least_count).mapInArrow(_identified, "id long, left long, right long, n long")
+        level = stored(_grown(pairs, level), f"phrases-{length}")
         candidates.append(level)
         covered += [level.where(f"n = {part}_n").select(F.col(part).alias("id")) for part in ("left", "right")]
     found = _union(candidates).join(_union(covered).distinct(), "id", "left_anti")
@@ -175,10 +176,17 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted(texts: DataFrame, length: int, frequent: Frequent) -> DataFrame:
-    """How often each phrase of so many words occurs whose two parts are frequent: id, left, right, n."""
+    """How often each phrase of so many words occurs whose two parts are frequent: left, right, n."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
-    return texts.mapInArrow(_pairs_of(length, lambda: shared.value), "id long, left long, right long, n long") \
-        .groupBy("id", "left", "right").agg(F.sum("n").alias("n"))
+    pairs = texts.mapInArrow(_pairs_of(length, lambda: shared.value), "left long, right long, n long")
+    return pairs.groupBy("left", "right").agg(F.sum("n").alias("n"))
+
+
+def _identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the hash of each counted phrase."""
+    for batch in batches:
+        left, right = (batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right"))
+        yield pa.RecordBatch.from_arrays([pa.array(joined(left, right).view(np.int64)), *batch.columns], names=["id", *batch.schema.names])
 
 
 def _pairs_of(length: int, frequent: Callable[[], Frequent]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -192,8 +200,7 @@ def _pairs_of(length: int, frequent: Callable[[], Frequent]) -> Callable[[Iterat
             known = frequent().has(items)
             at = np.flatnonzero(known[:-1] & known[1:] & (piece[length - 1 :] == piece[: len(piece) - length + 1]))
             for left, right, n in counted_pairs(items[at], items[at + 1], frequent()):
-                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (joined(left, right), left, right)] + [pa.array(n)],
-                                                 names=["id", "left", "right", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(n)], names=["left", "right", "n"])
     return run
 
 
