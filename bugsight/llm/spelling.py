@@ -81,10 +81,11 @@ def _roots(links: DataFrame) -> DataFrame:
 def near_words(counted: DataFrame) -> DataFrame:
     """For each of the distinct words in counted(word, n): every near word (near) and its n (near_n)."""
     rarity = _rarity(counted)
-    signed = stored(counted.mapInArrow(lambda batches: _signed(batches, rarity), "key long, pivot boolean, last long, word string, n long"), "pivots")
-    pivots = signed.where("pivot").select("key", F.col("last").alias("a_last"), F.col("word").alias("a"), F.col("n").alias("a_n"))
-    prefixes = signed.where("not pivot").select("key", "last", F.col("word").alias("b"), F.col("n").alias("b_n"))
-    pairs = (pivots.join(prefixes, "key").where("a_last <= last and a != b").where(F.levenshtein("a", "b", 1) == 1)
+    signed = stored(counted.mapInArrow(lambda batches: _signed(batches, rarity), "key long, pivot boolean, last long, letters long, word string, n long"), "pivots")
+    pivots = signed.where("pivot").select("key", F.col("last").alias("a_last"), F.col("letters").alias("a_letters"), F.col("word").alias("a"), F.col("n").alias("a_n"))
+    prefixes = signed.where("not pivot").select("key", "last", "letters", F.col("word").alias("b"), F.col("n").alias("b_n"))
+    # One edit adds or removes at most one letter of the alphabet, or does both, which is cheaper to see than the edit itself.
+    pairs = (pivots.join(prefixes, "key").where("a_last <= last and bit_count(a_letters ^ letters) <= 2 and a != b").where(F.levenshtein("a", "b", 1) == 1)
              .select(F.explode(F.array(_pair("a", "b"), _pair("b", "a"))).alias("pair")))
     return pairs.select("pair.*").distinct()
 
@@ -134,13 +135,14 @@ def _signed(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[p
             order = (rank[buckets] << 42 | codes[:-1] << 21 | codes[1:]).tolist()
             last = sorted(order)[2]
             prefix = [at for at, gram in enumerate(order) if gram <= last]
+            letters = sum(1 << letter for letter in set((codes % 63).tolist()))
             before, after = _hashes(codes.tolist()), _hashes(codes[::-1].tolist())[::-1]
             for at in chosen_pivots(prefix, rarity[buckets].tolist()):
-                rows += [(_key(side, text, len(codes)), True, last, word, n) for side, text in ((0, before[at + 2]), (1, after[at]))]
+                rows += [(_key(side, text, len(codes)), True, last, letters, word, n) for side, text in ((0, before[at + 2]), (1, after[at]))]
             for at in prefix:
-                rows += [(_key(side, text, length), False, last, word, n) for side, text in ((0, before[at + 2]), (1, after[at]))
+                rows += [(_key(side, text, length), False, last, letters, word, n) for side, text in ((0, before[at + 2]), (1, after[at]))
                          for length in range(len(codes) - 1, len(codes) + 2)]
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names=["key", "pivot", "last", "word", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names=["key", "pivot", "last", "letters", "word", "n"])
 
 
 def chosen_pivots(prefix: list[int], cost: list[int]) -> tuple[int, int]:
