@@ -1,10 +1,15 @@
-"""Exact top-k search by inner product over vector-approximation files.
-
-Vectors lie in blocks, and each block holds every vector twice: as coarse cell
-numbers, a few bits per component, and exactly.  A query scans the cells, which
-bound each vector's score from both sides, and then reads exact vectors in the
-order of their bounds until no other can reach the k-th best score.  Each block
-of queries meets each block of vectors; only the k best of each meeting move on.
+"""Exact top-k search by inner product over a vector-approximation file.
+
+Vectors lie in blocks.  The file holds each block twice, in columns of their
+own: as cells, one byte per component, and exactly.  A search has two steps:
+
+1. Every block of queries meets the cells of every block of vectors.  Cells
+   bound each score from both sides.  Of a meeting, each query keeps its k best
+   lower bounds and the highest upper bound.  Over all blocks, the k-th best
+   lower bound is a score that the query's results reach for certain.
+2. Only blocks whose upper bound reaches that score are read exactly, and of
+   them only the vectors whose own bound does, highest first, until no other
+   can be among the k best.
 """
 
 from __future__ import annotations
@@ -20,43 +25,65 @@ from bugsight.llm.components import stored
 
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 1_024
-CELL_BITS = 6
+#: Queries whose bounds a task holds at once.
+STEP = 64
+
+_BLOCK = "width int, ids binary, vectors binary, least long, shift int, cells binary"
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
           scale: int = 1024) -> DataFrame:
-    """For each query its k best vectors: query_id, rank (from 1), vec_id and score.
+    """For each query its k best vectors: query_id, rank (from 1), vec_id, score and exact_reads.
 
     Components count as floor(scale * x); the score is the inner product.  Equal
     scores go by the smaller id.  A row is never found for its own id.  Rows
     with a null id or vector, or with a null or non-finite component, take no
     part; vectors of different lengths don't meet.  Of several queries with one
     id, one counts; several vectors with one id are all candidates.  Products of
-    components and their sums must fit 64-bit integers.
+    components and their sums must fit 64-bit integers.  exact_reads is the
+    number of vectors that were read exactly for the query.
     """
     vector = vectors[f"`{vector_col}`"].cast("array<double>")
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.select(vectors[f"`{id_col}`"].cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks"))
-            .where(F.col("id").isNotNull() & F.col("vector").isNotNull() & whole & (F.size("vector") > 0)))
-    schema = "width int, ids binary, vectors binary"
-    asked = rows.where("asks").dropDuplicates(["id"]).select("id", "vector")
-    queries = stored(asked.mapInArrow(lambda b: _blocks(b, BLOCK_QUERIES, scale), schema), "queries").toDF("q_width", "q_ids", "q_vectors")
-    blocks = stored(rows.select("id", "vector").mapInArrow(lambda b: _blocks(b, BLOCK_VECTORS, scale), schema), "vectors")
-    best = (blocks.crossJoin(queries).where("width = q_width")
-            .mapInArrow(lambda b: _searched(b, k), "query_id long, vec_id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], size: int, scale: int) -> Iterator[pa.RecordBatch]:
-    """Ids and integer vectors, packed by width into blocks of at most this size."""
+            .where(F.col("id").isNotNull() & F.col("vector").isNotNull() & whole & (F.size("vector") > 0))
+            .withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale))))
+    asked = stored(rows.where("asks").dropDuplicates(["id"]).select("id", "vector"), "queries")
+    file = stored(_in_blocks(rows.select("id", "vector"), BLOCK_VECTORS), "vectors")
+    queries = stored(_in_blocks(asked, BLOCK_QUERIES), "query-blocks").select(
+        F.col("block").alias("q_block"), F.col("width").alias("q_width"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+    # Widths are compared inside the tasks: as a join condition, they would send all blocks of the usual width to one task.
+    bounds = stored(file.drop("vectors").crossJoin(queries).mapInArrow(
+        lambda b: _scanned(b, k), "block long, q_block long, query_id long, highest double, lowest array<double>"), "bounds")
+    by_bound = Window.partitionBy("query_id").orderBy(F.desc("low"))
+    certain = (bounds.select("query_id", F.explode("lowest").alias("low")).withColumn("nth", F.row_number().over(by_bound))
+               .where(F.col("nth") <= k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("low")).alias("certain")))
+    to_read = (bounds.drop("lowest").join(certain, "query_id").where("certain is null or highest >= certain")
+               .join(asked.withColumnRenamed("id", "query_id"), "query_id")
+               .groupBy("block", "q_block").agg(F.collect_list(F.struct("query_id", "certain", "vector")).alias("asking")))
+    best = file.join(to_read, "block").select(*file.columns, "asking").mapInArrow(
+        lambda b: _read(b, k), "query_id long, vec_id long, score long, reads long")
+    query = Window.partitionBy("query_id")
+    return (best.withColumn("exact_reads", F.sum("reads").over(query))
+            .withColumn("rank", F.row_number().over(query.orderBy(F.desc("score"), "vec_id"))).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score", "exact_reads"))
+
+
+def _in_blocks(rows: DataFrame, size: int) -> DataFrame:
+    return rows.mapInArrow(lambda b: _blocks(b, size), _BLOCK).withColumn("block", F.monotonically_increasing_id())
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Ids, exact vectors and cells, packed by width into blocks of at most this size."""
     held: dict[int, tuple[list, list]] = {}
 
     def packed(width: int) -> pa.RecordBatch:
         ids, rows = held.pop(width)
-        return pa.RecordBatch.from_pydict({"width": pa.array([width], pa.int32()), "ids": [np.array(ids, np.int64).tobytes()],
-                                           "vectors": [np.floor(np.array(rows) * scale).astype(np.int64).tobytes()]})
+        vectors = np.array(rows, np.int64)
+        least, shift, cells = in_cells(vectors)
+        return pa.RecordBatch.from_pydict({
+            "width": pa.array([width], pa.int32()), "ids": [np.array(ids, np.int64).tobytes()], "vectors": [vectors.tobytes()],
+            "least": pa.array([least], pa.int64()), "shift": pa.array([shift], pa.int32()), "cells": [cells.tobytes()]})
 
     for batch in batches:
         for i, vector in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -70,45 +97,75 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int, scale: int) -> Iterato
         yield packed(width)
 
 
-def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def in_cells(vectors: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """The least component, the bits left out and each component's cell: component = least + (cell << shift) + what is left out."""
+    least = int(vectors.min())
+    shift = max(0, (int(vectors.max()) - least).bit_length() - 8)
+    return least, shift, ((vectors - least) >> shift).astype(np.uint8)
+
+
+def score_bounds(cells: np.ndarray, least: int, shift: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and the highest score that each query can have with each vector, by the vectors' cells."""
+    queries = queries.astype(np.float64)
+    corner = (queries @ cells.T) * float(1 << shift) + queries.sum(axis=1, keepdims=True) * least
+    left_out = float((1 << shift) - 1)
+    rounding = 1e-9 * np.abs(queries).sum(axis=1, keepdims=True) * (abs(least) + float(256 << shift)) + 1e-6
+    return (corner + np.minimum(queries, 0).sum(axis=1, keepdims=True) * left_out - rounding,
+            corner + np.maximum(queries, 0).sum(axis=1, keepdims=True) * left_out + rounding)
+
+
+def _scanned(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """For each query of a meeting the highest upper bound and the k best lower bounds."""
+    names = ["block", "q_block", "query_id", "highest", "lowest"]
     for batch in batches:
-        for row in batch.to_pylist():
-            ids, vectors, asking, queries = (np.frombuffer(row[c], np.int64) for c in ("ids", "vectors", "q_ids", "q_vectors"))
-            vectors, queries = vectors.reshape(-1, row["width"]), queries.reshape(-1, row["width"])
-            found = best_of_block(ids, vectors, asking, queries, k)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])
-
-
-def best_of_block(ids: np.ndarray, vectors: np.ndarray, asking: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The k best vectors of a block for each query: query ids, vector ids, scores."""
-    least, most = int(vectors.min()), int(vectors.max())
-    shift = max(0, (most - least).bit_length() - CELL_BITS)
-    cells = ((vectors - least) >> shift).astype(np.float64)
-    width = float((1 << shift) - 1)
-    out: list[tuple[np.ndarray, ...]] = []
-    for start in range(0, len(queries), 64):
-        block = queries[start : start + 64].astype(np.float64)
-        # The score of each vector's lower cell corner, and how far the rest of the cell can add to it or take from it.
-        corner = (block @ cells.T) * float(1 << shift) + block.sum(axis=1, keepdims=True) * least
-        slack = 1e-9 * np.abs(block).sum(axis=1) * max(abs(least), abs(most)) + 1e-6
-        above = np.maximum(block, 0).sum(axis=1) * width + slack
-        below = np.minimum(block, 0).sum(axis=1) * width - slack
-        for row, asked, query in zip(range(len(block)), asking[start:], queries[start:], strict=False):
-            bound = corner[row].copy()
-            bound[ids == asked] = -np.inf
-            count = int((ids != asked).sum())
-            if not count:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
+            if row["width"] != row["q_width"]:
                 continue
-            sure = np.partition(bound, -k)[-k] + below[row] if count > k else -np.inf
-            near = np.flatnonzero((bound + above[row] >= sure) & (ids != asked))
-            near = near[np.argsort(-bound[near], kind="stable")]
-            scores, read = np.empty(0, np.int64), 0
-            while read < len(near):
-                if read >= k and bound[near[read]] + above[row] < np.partition(scores, -k)[-k]:
-                    break
-                scores = np.concatenate([scores, vectors[near[read : read + 4 * k]] @ query])
-                read += 4 * k
-            near = near[: len(scores)]
-            top = np.lexsort((ids[near], -scores))[:k]
-            out.append((np.full(len(top), asked), ids[near[top]], scores[top]))
-    return tuple(np.concatenate([o[i] for o in out] or [np.empty(0, np.int64)]) for i in range(3))
+            ids, asking, queries = (np.frombuffer(row[c], np.int64) for c in ("ids", "q_ids", "q_vectors"))
+            cells = np.frombuffer(row["cells"], np.uint8).reshape(-1, row["width"]).astype(np.float64)
+            queries = queries.reshape(-1, row["width"])
+            for start in range(0, len(queries), STEP):
+                asked = asking[start : start + STEP]
+                low, high = score_bounds(cells, row["least"], row["shift"], queries[start : start + STEP])
+                own = asked[:, None] == ids
+                low[own] = high[own] = -np.inf
+                best = np.partition(low, -k, axis=1)[:, -k:] if len(ids) > k else low
+                found = np.isfinite(high.max(axis=1))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(found.sum(), row["block"])), pa.array(np.full(found.sum(), row["q_block"])), pa.array(asked[found]),
+                    pa.array(high.max(axis=1)[found]), pa.array([b[np.isfinite(b)] for b in best[found]], pa.list_(pa.float64()))], names=names)
+
+
+def _read(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
+            ids, vectors = (np.frombuffer(row[c], np.int64) for c in ("ids", "vectors"))
+            cells = np.frombuffer(row["cells"], np.uint8).reshape(-1, row["width"]).astype(np.float64)
+            vectors = vectors.reshape(-1, row["width"])
+            for start in range(0, len(row["asking"]), STEP):
+                asking = [a for a in row["asking"][start : start + STEP] if len(a["vector"]) == row["width"]]
+                queries = np.array([a["vector"] for a in asking], np.int64).reshape(-1, row["width"])
+                _, high = score_bounds(cells, row["least"], row["shift"], queries)
+                for asked, query, bound in zip(asking, queries, high, strict=True):
+                    bound[ids == asked["query_id"]] = -np.inf
+                    certain = -np.inf if asked["certain"] is None else asked["certain"]
+                    best, scores, reads = best_by_bound(ids, vectors, query, bound, certain, k)
+                    yield pa.RecordBatch.from_pydict({
+                        "query_id": np.full(len(best), asked["query_id"]), "vec_id": best, "score": scores,
+                        "reads": np.where(np.arange(len(best)) == 0, reads, 0)})
+
+
+def best_by_bound(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, bound: np.ndarray, certain: float, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids and scores of the k best vectors whose upper bound reaches a score that is certain, and how many were read."""
+    near = np.flatnonzero((bound >= certain) & np.isfinite(bound))
+    near = near[np.argsort(-bound[near], kind="stable")]
+    scores = np.empty(0, np.int64)
+    while len(scores) < len(near):
+        if len(scores) >= k and bound[near[len(scores)]] < np.partition(scores, -k)[-k]:
+            break
+        scores = np.concatenate([scores, vectors[near[len(scores) : len(scores) + k]] @ query])
+    near = near[: len(scores)]
+    top = np.lexsort((ids[near], -scores))[:k]
+    return ids[near[top]], scores[top], len(scores)

@@ -73,7 +73,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best inner products for every hundredth vector, exactly."""
-    return exact_search.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+    return exact_search.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0).drop("exact_reads")
 
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

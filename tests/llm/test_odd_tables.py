@@ -67,7 +67,7 @@ def test_other_tables(spark):
     clashes = [F.lit("clash").alias(c) for c in ("id", "vector", "asks", "host", "path", "rule", "tokens", "section", "speaker", "conversation", "turns")]
     vectors = spark.createDataFrame([(100, [1.0, 0.0]), (100, [1.0, 0.0]), (2, [0.5, 1.0]), (3, []), (None, None)], "vec_id long, embedding array<double>")
     best = lambda table: exact_search.top_k(table, F.col("vec_id") % 100 == 0)
-    assert [tuple(r) for r in best(vectors.select("*", *clashes)).collect()] == [(100, 1, 2, 512 * 1024)]
+    assert [tuple(r) for r in best(vectors.select("*", *clashes)).collect()] == [(100, 1, 2, 512 * 1024, 1)]
     assert best(vectors.limit(0)).count() == 0
     pages = spark.createDataFrame([(1, "http://a.org/x"), (1, "http://a.org/x"), (None, "http://b.com/de/"), (3, None), (4, "")], "page_id long, url string")
     rules = {"org/": "allow", "com/de/": "block"}

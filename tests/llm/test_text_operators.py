@@ -138,7 +138,9 @@ def test_texts_cannot_forge_turns(spark):
     assert re.sub(r"<\\(?=[|\\])", "<", written) == said
 
 
-def test_search_matches_brute_force(spark):
+@pytest.mark.parametrize("size", [16_384, 40])
+def test_search_matches_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(exact_search, "BLOCK_VECTORS", size)
     draw = np.random.default_rng(4)
     vectors = [(i, [float(x) for x in draw.normal(size=8).round(1)]) for i in range(300)]
     odd = [(500, None), (600, [1.0, None] + [0.0] * 6), (700, [float("nan")] * 8), (800, [1.0]), (None, [1.0] * 8)]
@@ -146,7 +148,23 @@ def test_search_matches_brute_force(spark):
     whole = np.array([np.floor(1024 * np.array(v)) for _, v in vectors]).astype(int)
     want = [(q, rank + 1, int(i), int(whole[i] @ whole[q])) for q in (0, 100, 200)
             for rank, i in enumerate([i for i in np.lexsort((np.arange(300), -(whole @ whole[q]))) if i != q][:10])]
-    assert sorted(tuple(r) for r in exact_search.top_k(table, F.col("vec_id") % 100 == 0).collect()) == want
+    found = exact_search.top_k(table, F.col("vec_id") % 100 == 0).collect()
+    assert sorted(tuple(r)[:4] for r in found) == want
+    assert all(10 <= r.exact_reads < 60 for r in found)
+
+
+def test_search_among_many_copies(spark):
+    rows = [(i, [1.0, 2.0] if i % 3 else [i / 100, -1.0]) for i in range(400)] + [(7, [9.0, 9.0]), (8, [1.0, 2.0, 3.0])]
+    whole = [(i, np.floor(1024 * np.array(v)).astype(int)) for i, v in rows]
+    want = []
+    for q, asked in {i: v for i, v in whole if i % 100 == 0}.items():
+        scores = sorted((-int(v @ asked), i) for i, v in whole if i != q and len(v) == len(asked))
+        want += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:10])]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    found = exact_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(tuple(r)[:4] for r in found) == want
 
 
 def test_longest_url_rule_wins_and_rules_are_mined(spark):
