@@ -5,7 +5,12 @@ are cut into blocks, whose word counts are the only thing that is added up over
 all documents.  From them follow, for each source, its target, the whole passes
 over it and the blocks of the last, partial pass.  What then is missing comes
 from single documents of the next few blocks, large ones first and small ones
-into the gaps, so the words taken meet the target closely.
+into the gaps, so the words taken meet the target closely.  They are chosen by
+size and place alone; texts are read to count their words and to return them.
+
+The number of shards follows from the words of all documents, and there are
+several blocks of each source for every shard, so neither shards nor blocks
+grow with the table.
 
 A splitting tree deals the blocks to shards.  At each node the blocks are halved
 and the number that each source gives to the left half is drawn from the
@@ -18,16 +23,22 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugsight.llm.components import stored
 from bugsight.llm.rows import packed, unpacked
 
-#: Blocks of a source, blocks from which single documents fill up the last pass, and levels of the splitting tree: 2 ** LEVELS shards.
+#: Least number of a source's blocks, least number of them for each shard, and blocks from which single documents fill up the last pass.
 BLOCKS = 8_192
+SHARD_BLOCKS = 4
 SINGLE_BLOCKS = 32
-LEVELS = 6
+#: Words of a shard, about 25 MB of text.
+SHARD_WORDS = 4_000_000
+#: Levels of the splitting tree after which its nodes are spread over tasks anew.
+SPREAD_LEVELS = 6
 
 
 def word_count(text: str | Column) -> Column:
@@ -36,7 +47,7 @@ def word_count(text: str | Column) -> Column:
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-          weights: tuple[int, ...] = (5, 2, 1), most_passes: int = 3, levels: int = LEVELS, seed: int = 17) -> DataFrame:
+          weights: tuple[int, ...] = (5, 2, 1), most_passes: int = 3, shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
     """Every row of docs with the part it has in the mix.
 
     Added columns: size (its words), source_size, target (words that the mix
@@ -47,21 +58,27 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     Sources take the weights in turn, in the order of their names, null last.
     Targets share out the words of all documents by weight; none is above
     most_passes times its source's size, and what is cut off goes to the others.
-    A null or blank text has size 0.  Rows with the same id share a place.  The
-    result depends on the rows and the seed alone.
+    A null or blank text has size 0.  Rows with the same id share a place.  A
+    shard has at most about shard_words words.  The result depends on the rows,
+    the seed and shard_words alone.
     """
     table = packed(docs, id_col, text_col)
-    key = F.xxhash64(F.lit(seed), "id")
-    sized = table.select(
-        "text", "row", word_count("text").alias("size"), F.col("row").getField(source_col).cast("string").alias("from"),
-        key.alias("place"), F.pmod(F.shiftrightunsigned(key, 20), F.lit(BLOCKS)).cast("int").alias("block"))
-    blocks = stored(sized.groupBy("from", "block").agg(F.sum("size").alias("words")), "blocks")
-    quotas = _quotas(blocks, weights, most_passes)
+    sized = table.select("text", "row", word_count("text").alias("size"), F.col("row").getField(source_col).cast("string").alias("from"),
+                         F.xxhash64(F.lit(seed), "id").alias("place"))
+    sizes = stored(sized.select("from", "place", "size"), "sizes")
+    levels = math.ceil(math.log2(max(1.0, (sizes.agg(F.sum("size")).first()[0] or 0) / shard_words)))
+    block = F.pmod(F.shiftrightunsigned("place", 20), F.lit(max(BLOCKS, SHARD_BLOCKS << levels))).cast("int").alias("block")
+    blocks = stored(sizes.groupBy("from", block).agg(F.sum("size").alias("words")), "blocks")
+    quotas = stored(_quotas(blocks, weights, most_passes), "quotas")
     copies = _dealt(quotas, levels, seed)
-    plan = (quotas.join(copies, quotas["from"].eqNullSafe(copies["from_"]) & (quotas["block"] == copies["block_"]), "left")
-            .select(F.col("from").alias("from_"), F.col("block").alias("block_"), "source_size", "target", "room", "passes", "shards"))
-    joined = sized.join(plan, sized["from"].eqNullSafe(plan["from_"]) & (sized["block"] == plan["block_"]))
-    single = _filled(joined.where("room is not null"))
+    plan = stored(quotas.join(copies, quotas["from"].eqNullSafe(copies["from_"]) & (quotas["block"] == copies["block_"]), "left")
+                  .select(F.col("from").alias("from_"), F.col("block").alias("block_"), "source_size", "target", "room", "passes", "shards"), "plan")
+    in_plan = lambda rows: rows.join(plan, rows["from"].eqNullSafe(plan["from_"]) & (rows["block"] == plan["block_"]))
+    joined = in_plan(sized.withColumn("block", block))
+    filling = _filling(in_plan(sizes.withColumn("block", block)).where("room is not null"))
+    open_rows = joined.where("room is not null")
+    single = open_rows.join(filling, open_rows["from"].eqNullSafe(filling["from_f"]) & (open_rows["place"] == filling["place_f"])
+                            & (open_rows["size"] == filling["size_f"]), "left").select(*joined.columns, F.col("place_f").isNotNull().alias("last"))
     whole = joined.where("room is null").withColumn("last", F.lit(True))
     draw = F.transform(F.slice("shards", 1, F.col("passes") - F.when(F.col("last"), 0).otherwise(1)), lambda shard, i: F.struct(
         shard.alias("shard"), F.xxhash64(F.lit(seed), shard, i, "place").alias("order")))
@@ -77,17 +94,21 @@ def drawn(mix: DataFrame) -> DataFrame:
     return rows.repartition("shard").sortWithinPartitions("shard", "order").drop("order")
 
 
-def _filled(rows: DataFrame) -> DataFrame:
-    """Marks in column last the documents that fill up each source's room: in each round, the largest that fit together."""
+def _filling(sizes: DataFrame) -> DataFrame:
+    """Source, place and size of the documents that fill up each source's room: in each round, the largest that fit together.
+
+    Rows alike in all three go together.
+    """
     source = Window.partitionBy("from")
-    so_far = source.orderBy(F.col("size").desc(), "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("gap", F.col("room")).withColumn("last", F.lit(False))
+    so_far = source.orderBy(F.col("words").desc(), "place", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (sizes.groupBy("from", "place", "size").agg(F.sum("size").alias("words"), F.first("room").alias("gap"))
+            .withColumn("last", F.lit(False)))
     for _ in range(4):
-        fits = ~F.col("last") & (F.col("size") <= F.col("gap"))
-        rows = rows.withColumn("now", fits & (F.sum(F.when(fits, F.col("size")).otherwise(0)).over(so_far) <= F.col("gap")))
-        rows = (rows.withColumn("gap", F.col("gap") - F.sum(F.when(F.col("now"), F.col("size")).otherwise(0)).over(source))
+        fits = ~F.col("last") & (F.col("words") <= F.col("gap"))
+        rows = rows.withColumn("now", fits & (F.sum(F.when(fits, F.col("words")).otherwise(0)).over(so_far) <= F.col("gap")))
+        rows = (rows.withColumn("gap", F.col("gap") - F.sum(F.when(F.col("now"), F.col("words")).otherwise(0)).over(source))
                 .withColumn("last", F.col("last") | F.col("now")))
-    return rows.drop("gap", "now")
+    return rows.where("last").select(F.col("from").alias("from_f"), F.col("place").alias("place_f"), F.col("size").alias("size_f"))
 
 
 def _quotas(blocks: DataFrame, weights: tuple[int, ...], most_passes: int) -> DataFrame:
@@ -134,6 +155,8 @@ def _dealt(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
             F.struct((F.col("node") * 2 + 1).alias("node"), F.zip_with("counts", "left", lambda c, n: F.struct(c["from"].alias("from"), (c["n"] - n).alias("n"))).alias("counts")),
         )).alias("half"))
         nodes = halves.select("half.node", "half.counts")
+        if level % SPREAD_LEVELS == SPREAD_LEVELS - 1:
+            nodes = nodes.repartition("node")
     up_to = Window.partitionBy("from").orderBy("node")
     ranges = (nodes.select("node", F.inline("counts")).withColumn("upto", F.sum("n").over(up_to)).where("n > 0")
               .select(F.col("from").alias("f"), F.col("node").cast("int").alias("shard"), F.explode(F.expr("sequence(upto - n + 1, upto)")).alias("r")))

@@ -104,6 +104,16 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_shards_follow_the_words(spark):
+    docs = spark.range(4_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (1 + F.col("id") % 50).cast("int")).alias("text"),
+                                     F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"))
+    words = docs.select(F.sum(mixing.word_count("text"))).first()[0]
+    for shards in (1, 16, 128):
+        mix = mixing.drawn(mixing.mixed(docs, shard_words=-(-words // shards))).groupBy("shard").agg(F.sum("size").alias("words")).collect()
+        assert len(mix) == shards and sum(r.words for r in mix) == pytest.approx(words, abs=10)
+        assert max(r.words for r in mix) < 2.5 * words / shards
+
+
 def test_every_speaker_learns_their_own_turns(spark):
     # A conversation made up for the test.
     turns = spark.createDataFrame([(1, 0, "system", "Be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, "ann", "bye"), (1, 3, "ann", "bye"),
