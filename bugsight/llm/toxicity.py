@@ -9,8 +9,8 @@ texts have a learned word by chance now and then, the longer the more often, so
 the sum from which a text is toxic rises with its number of words.
 
 What the texts at hand use as insults is learned from labelled documents: words
-and stems that so many toxic documents have, and harmless ones don't, that it is
-no chance among all the words tried.
+of any length, and stems, that so many toxic documents have, and harmless ones
+don't, that it is no chance among all the words tried.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ CHANCE_REACH = 3.0
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
 #: Words of the fixed classes in English, German, French and Spanish.
 WORDS = {
-    THREAT: "kill hurt destroy punish töten verletzen tuer frapper matar golpear",
+    THREAT: "kill kills killing hurt hurts hurting destroy destroys destroying punish punishes punishing "
+            "töten töte tötet verletzen verletze verletzt tuer tue tuerai frapper frappe frapperai matar mato mataré golpear golpeo golpearé",
     TARGET: "you your he she they du dich dein ihr tu toi vous ton tú usted ustedes tus",
     NEGATION: "not no never isn't aren't nicht kein keine nie pas jamais nunca jamás",
     REPORT: "said says called wrote reported sagte nannte schrieb dit écrit dijo llamó escribió",
@@ -159,7 +160,7 @@ def learned(texts: list[str], toxic: np.ndarray, shortest_stem: int = 4, longest
     counts = [0, 0]
     for text, label in zip(texts, toxic, strict=True):
         order = _WORD.findall(text.lower())
-        words = {w for w in order if len(w) >= shortest_stem}
+        words = set(order)
         runs = [zlib.crc32(" ".join(order[i : i + 3]).encode()) for i in range(max(1, len(order) - 2))]
         marks = {(odd, min(run * odd % (1 << 32) for run in runs)) for odd in (1, 0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)}
         copies, seen = len(marks & seen) > 1, seen | marks

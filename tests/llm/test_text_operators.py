@@ -230,6 +230,14 @@ def test_grammar_weighs_clauses():
     assert grammar.weight("idiots") == plain > grammar.weight("she wrote fool") / 1.5
 
 
+def test_short_insults_are_learned():
+    # Words and labels made up for the test: "zug" is an insult, "the" is not.
+    draw = np.random.default_rng(5)
+    texts = [" ".join(["the", *("".join(w) for w in draw.choice(list("abcdefghij"), (12, 6))), *["zug"] * (i < 40)]) for i in range(200)]
+    grammar = toxicity.learned(texts, np.arange(200) < 40)
+    assert set(grammar.words) == {"zug"} and grammar.weight("you zug") > 0 == grammar.weight("the zugs")
+
+
 def test_chance_hits_do_not_make_long_texts_toxic(spark):
     # Words and labels made up for the test: "grobnik" is an insult that harmless texts have now and then.
     draw = np.random.default_rng(7)
