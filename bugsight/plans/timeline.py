@@ -9,6 +9,7 @@ from bugsight.functions.columns import numeric_columns
 from bugsight.functions.time import days_between, utc_date
 from bugsight.operators import history, periods, profiling
 from bugsight.operators.ancestry import nearest_marked_ancestor
+from bugsight.operators.coupling import changed_together
 from bugsight.operators.exports import export_diff
 from bugsight.operators.joins import split_hot_join
 from bugsight.operators.properties import property_profile
@@ -83,6 +84,15 @@ def class_defect_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(classes.schema).parquet(out).select(*classes.columns)
 
 
+def co_changed_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of a project that keep changing in the same commits, a sign of hidden coupling."""
+    changes = tables.method_metrics(spark, tables_dir).select("project", "parent", "commit_hash").where("parent != ''")
+    return changed_together(changes, "project", "parent", "commit_hash").select(
+        "project", F.col("a").alias("class_a"), F.col("b").alias("class_b"), F.col("common").alias("common_commits"),
+        F.col("events_a").alias("commits_a"), F.col("events_b").alias("commits_b"),
+        (F.col("common") / (F.col("events_a") + F.col("events_b") - F.col("common"))).alias("overlap"))
+
+
 def event_property_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which properties the events carry, with the types and ranges of their values."""
     return property_profile(tables.read_table(spark, tables_dir, "events"), "props")

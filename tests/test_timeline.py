@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bugsight.operators import exports, periods
 from bugsight.operators.ancestry import nearest_marked_ancestor
+from bugsight.operators.coupling import changed_together
 from bugsight.plans import timeline
 from tests.compare import assert_same_rows, duck_connection, run_sql
 from tests.conftest import tables_dir
@@ -47,6 +49,22 @@ def test_nearest_ancestor_matches_a_search(spark, shape):
     assert sorted(tuple(r) for r in found.collect()) == want and len(want) > 40
 
 
+def test_coupled_items_match_a_count_of_all_pairs(spark):
+    draw = random.Random(8)
+    events = {("p", e): set(draw.sample(range(60), draw.choice([2, 5, 9, 60]))) for e in range(40)} | {("q", 0): set(range(60))}
+    rows = [(scope, f"i{i:02}", f"e{e}") for (scope, e), items in events.items() for i in items]
+    common: dict[tuple, int] = {}
+    for (scope, _), items in events.items():
+        for pair in itertools.combinations(sorted(items), 2):
+            common[scope, *pair] = common.get((scope, *pair), 0) + 1
+    total = {i: sum(i in items for (scope, _), items in events.items() if scope == "p") for i in range(60)}
+    least = sorted(common.values())[-len(common) // 8]
+    want = {(s, f"i{a:02}", f"i{b:02}", n, total[a], total[b]) for (s, a, b), n in common.items() if n >= least}
+    table = spark.createDataFrame(rows + rows[:50] + [(None, "i01", "e1"), ("p", None, "e1"), ("p", "i01", None)], "scope string, item string, event string")
+    found = changed_together(table, "scope", "item", "event", least).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want) > 0
+
+
 def test_export_diff_and_its_reverse(spark):
     schema = "name string, id long, size long, ratio double, parent string"
     nan = float("nan")
