@@ -65,6 +65,15 @@ def test_coupled_items_match_a_count_of_all_pairs(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(want) > 0
 
 
+def test_coupled_items_are_the_same_however_large_events_are_counted(spark):
+    draw = random.Random(5)
+    sizes = [30, 30, 30, 25, 25, 12, 12, *[draw.randrange(2, 9) for _ in range(60)]]
+    rows = [(scope, item, f"e{e}") for scope in "pq" for e, size in enumerate(sizes) for item in draw.sample(range(40), size)]
+    table = spark.createDataFrame(rows, "scope string, item int, event string")
+    plain, *others = (sorted(tuple(r) for r in changed_together(table, "scope", "item", "event", 4, large).collect()) for large in (1_000, 20, 1))
+    assert len(plain) > 100 and all(found == plain for found in others)
+
+
 def test_export_diff_and_its_reverse(spark):
     schema = "name string, id long, size long, ratio double, parent string"
     nan = float("nan")
