@@ -30,14 +30,14 @@ class Cleaned:
     dropped_columns: list[str]
 
 
-def clean_metrics(df: DataFrame, drop=CLEANING_DROPS) -> Cleaned:
+def clean_metrics(df: DataFrame, drop=CLEANING_DROPS, id_col: str = "record_id") -> Cleaned:
     """Remove repeated rows, then the listed columns (absent names are ignored).
 
     Deduplication happens first, so rows that differ only in a dropped column
     both stay.
     """
     present = [c for c in drop if c in df.columns]
-    deduped = drop_duplicates(df)
+    deduped = drop_duplicates(df, id_col)
     rows = deduped.drop(*present)
     report = (
         df.select(F.lit(1).alias("_side"))

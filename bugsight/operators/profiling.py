@@ -100,14 +100,15 @@ def duplicate_count(df: DataFrame, key=None) -> DataFrame:
     return out.withColumn("duplicates", F.col("rows") - F.col("distinct_rows"))
 
 
-def drop_duplicates(df: DataFrame) -> DataFrame:
+def drop_duplicates(df: DataFrame, key: str) -> DataFrame:
     """Keep one row of each set of rows equal in every column.
 
-    A hash aggregate keyed by the whole row: partial aggregation removes
-    repeats inside each partition before the shuffle.  Narrow the columns
-    first (keeping an identifying column) to move fewer bytes.
+    Rows are first spread by ``key``, a column with many values, so equal rows
+    meet in one of many small partitions.  Comparing them where they are read
+    would hold all rows of a file's part in memory at once.  Narrow the columns
+    first (keeping the key) to move fewer bytes.
     """
-    return df.distinct()
+    return df.repartition(qcol(key)).distinct()
 
 
 def group_totals(df: DataFrame, key: str, measure: str, n: int = 20,

@@ -29,7 +29,7 @@ def distinct_metrics(spark: SparkSession, tables_dir: str, cols=None) -> DataFra
     if cols is not None:
         keep = list(dict.fromkeys([*METRICS_KEY, *cols]))
         mm = mm.select(*keep)
-    return profiling.drop_duplicates(mm)
+    return profiling.drop_duplicates(mm, *METRICS_KEY)
 
 
 def cleaned_metrics(spark: SparkSession, tables_dir: str, cols=None) -> DataFrame:
