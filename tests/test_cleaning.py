@@ -23,3 +23,9 @@ def test_cleaning_spreads_rows_before_it_compares_them(spark, tmp_path, capsys):
     cleaned = cleaning.clean_metrics(read_rows(spark, tmp_path)).rows
     assert rows_spread_before_compared(cleaned, capsys)
     assert sorted(map(str, map(tuple, cleaned.collect()))) == ["(1, 'a', 2.5, 0)", "(1, 'b', 2.5, 1)", "(2, 'a', None, 1)"]
+
+
+def test_balancing_spreads_rows_before_it_compares_them(spark, tmp_path, capsys):
+    balanced = cleaning.balance_classes(cleaning.clean_metrics(read_rows(spark, tmp_path)).rows).rows
+    assert rows_spread_before_compared(balanced, capsys)
+    assert balanced.filter("n_bugs = 0").count() == 1
