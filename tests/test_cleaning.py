@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from bugsight.operators import cleaning
+from bugsight.operators import features as fx
+from bugsight.plans import reports
 
 
 def read_rows(spark, folder):
@@ -29,3 +31,10 @@ def test_balancing_spreads_rows_before_it_compares_them(spark, tmp_path, capsys)
     balanced = cleaning.balance_classes(cleaning.clean_metrics(read_rows(spark, tmp_path)).rows).rows
     assert rows_spread_before_compared(balanced, capsys)
     assert balanced.filter("n_bugs = 0").count() == 1
+
+
+def test_rows_to_scale_are_spread_before_they_are_compared(spark, tmp_path, capsys):
+    read_rows(spark, tmp_path)
+    complete = fx.complete_rows(reports.cleaned_metrics(spark, str(tmp_path)), ["cd"])
+    assert rows_spread_before_compared(complete, capsys)
+    assert complete.count() == 2
