@@ -38,3 +38,10 @@ def test_rows_to_scale_are_spread_before_they_are_compared(spark, tmp_path, caps
     complete = fx.complete_rows(reports.cleaned_metrics(spark, str(tmp_path)), ["cd"])
     assert rows_spread_before_compared(complete, capsys)
     assert complete.count() == 2
+
+
+def test_rows_to_correlate_are_spread_before_they_are_compared(spark, tmp_path, capsys):
+    read_rows(spark, tmp_path)
+    distinct = reports.distinct_metrics(spark, str(tmp_path), ["cd", "n_bugs"])
+    assert rows_spread_before_compared(distinct, capsys)
+    assert distinct.count() == 3
