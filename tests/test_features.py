@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from bugsight.functions.text import drop_tokens, name_tokens
@@ -130,3 +131,15 @@ def test_forest_vector_matches_scaled_array_with_constants_zeroed(spark):
     for key, arr in dense.items():
         want = [0.0 if c else x for x, c in zip(arr, const)]
         assert vecs[key].tolist() == pytest.approx(want, rel=1e-12, abs=1e-15)
+
+
+def test_scaled_vector_is_sparse_and_holds_the_scaled_array(spark):
+    rows = spark.createDataFrame([(i, f"p{i % 2}", " ".join(f"w{j}." for j in range(900)) if i == 0 else f"w{i}.w{i + 1}", None, i, 0) for i in range(4)],
+                                 "record_id long, project string, long_name string, parent string, loc long, n_bugs long")
+    model = fx.FeatureModel.fit(rows, ["loc"], fx.Roles(texts=("long_name",)))
+    vectors = {r.record_id: r.features for r in model.scaled_vector(rows).collect()}
+    raw = {r.record_id: r.features_raw for r in model.raw_features(rows).collect()}
+    for key, values in raw.items():
+        want = [0.5 if lo == hi else (x - lo) / (hi - lo) for x, lo, hi in zip(values, model.mins, model.maxs)]
+        assert vectors[key].toArray().tolist() == pytest.approx(want)
+    assert isinstance(vectors[3], SparseVector) and len(vectors[3].indices) < model.width / 1.5
