@@ -143,3 +143,12 @@ def test_scaled_vector_is_sparse_and_holds_the_scaled_array(spark):
         want = [0.5 if lo == hi else (x - lo) / (hi - lo) for x, lo, hi in zip(values, model.mins, model.maxs)]
         assert vectors[key].toArray().tolist() == pytest.approx(want)
     assert isinstance(vectors[3], SparseVector) and len(vectors[3].indices) < model.width / 1.5
+
+
+def test_stored_term_counts_serve_fitting_and_features(spark):
+    rows = spark.createDataFrame([(1, "p", "org.a.Foo.get()V", "org.a.Foo", 3, 0), (2, "q", "org.b.Bar.run()V", None, 5, 1)],
+                                 "record_id long, project string, long_name string, parent string, loc long, n_bugs long")
+    counted = fx.with_term_counts(rows, fx.Roles()).drop("long_name", "parent")
+    model = fx.FeatureModel.fit(counted, ["loc"])
+    assert model == fx.FeatureModel.fit(rows, ["loc"])
+    assert [r.features_raw for r in model.raw_features(counted).collect()] == [r.features_raw for r in model.raw_features(rows).collect()]
