@@ -100,15 +100,23 @@ def duplicate_count(df: DataFrame, key=None) -> DataFrame:
     return out.withColumn("duplicates", F.col("rows") - F.col("distinct_rows"))
 
 
+ROWS_PER_COMPARED_PARTITION = 25_000
+# Up to this many partitions, Spark writes each row straight to its partition's file.
+# With more, it first collects and sorts a task's rows in memory.
+MOST_UNSORTED_PARTITIONS = 200
+
+
 def drop_duplicates(df: DataFrame, key: str) -> DataFrame:
     """Keep one row of each set of rows equal in every column.
 
     Rows are first spread by ``key``, a column with many values, so equal rows
     meet in one of many small partitions.  Comparing them where they are read
-    would hold all rows of a file's part in memory at once.  Narrow the columns
-    first (keeping the key) to move fewer bytes.
+    would hold all rows of a file's part in memory at once.  The number of
+    partitions follows the number of rows, as a task holds all rows that it
+    compares.  Narrow the columns first (keeping the key) to move fewer bytes.
     """
-    return df.repartition(qcol(key)).distinct()
+    parts = min(max(2, -(-df.count() // ROWS_PER_COMPARED_PARTITION)), MOST_UNSORTED_PARTITIONS)
+    return df.repartition(parts, qcol(key)).distinct()
 
 
 def group_totals(df: DataFrame, key: str, measure: str, n: int = 20,

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from bugsight.operators import cleaning
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bugsight.operators import cleaning, profiling
 from bugsight.operators import features as fx
 from bugsight.plans import reports
 
@@ -45,3 +50,14 @@ def test_rows_to_correlate_are_spread_before_they_are_compared(spark, tmp_path,
     distinct = reports.distinct_metrics(spark, str(tmp_path), ["cd", "n_bugs"])
     assert rows_spread_before_compared(distinct, capsys)
     assert distinct.count() == 3
+
+
+def test_more_rows_to_balance_are_compared_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "ROWS_PER_COMPARED_PARTITION", 100)
+    rows = spark.range(1_000).select(F.col("id").alias("record_id"), (F.col("id") % 4).alias("n_bugs"))
+    for copies, parts in ((1, 10), (3, 30)):
+        repeated = reduce(DataFrame.unionByName, [rows] * copies)
+        cleaned = cleaning.clean_metrics(repeated).rows
+        assert cleaned.rdd.getNumPartitions() == parts
+        assert cleaned.count() == 1_000
+        assert cleaning.balance_classes(cleaned).sizes_before == {"clean_rows": 250, "buggy_rows": 750}
