@@ -61,3 +61,12 @@ def test_more_rows_to_balance_are_compared_in_more_partitions(spark, monkeypatch
         assert cleaned.rdd.getNumPartitions() == parts
         assert cleaned.count() == 1_000
         assert cleaning.balance_classes(cleaned).sizes_before == {"clean_rows": 250, "buggy_rows": 750}
+
+
+def test_rows_to_scale_are_not_sorted_in_memory_for_many_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiling, "ROWS_PER_COMPARED_PARTITION", 1)
+    rows = spark.range(500).select(F.col("id").alias("record_id"), F.col("id").cast("double").alias("cd"))
+    rows.unionByName(rows).write.parquet(f"{tmp_path}/method_metrics.parquet")
+    complete = fx.complete_rows(reports.cleaned_metrics(spark, str(tmp_path)), ["cd"])
+    assert complete.rdd.getNumPartitions() == 200
+    assert complete.count() == 500
