@@ -70,3 +70,12 @@ def test_rows_to_scale_are_not_sorted_in_memory_for_many_partitions(spark, tmp_p
     complete = fx.complete_rows(reports.cleaned_metrics(spark, str(tmp_path)), ["cd"])
     assert complete.rdd.getNumPartitions() == 200
     assert complete.count() == 500
+
+
+def test_more_rows_to_correlate_are_compared_in_more_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiling, "ROWS_PER_COMPARED_PARTITION", 100)
+    rows = spark.range(1_000).select(F.col("id").alias("record_id"), F.col("id").cast("double").alias("cd"), F.lit("a").alias("project"))
+    rows.unionByName(rows).write.parquet(f"{tmp_path}/method_metrics.parquet")
+    narrowed = reports.distinct_metrics(spark, str(tmp_path), ["cd"])
+    assert narrowed.rdd.getNumPartitions() == 20
+    assert narrowed.count() == 1_000
