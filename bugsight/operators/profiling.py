metric_bug_correlation: unpivot plain numbers instead of named records

Symptom: metric_bug_correlation spent 585 CPU seconds per GB of input (0.10 GB, 1.3 million rows).
Evidence: the stage that unpivots and sums took 50 JVM CPU seconds; it built a record with the column's name for each of 87 million cells and grouped by that text.
Fix: the cells are unpivoted as an array of doubles with their positions, grouped by position, and named after the sums are done. The four statistics are the same.
Effect: at 1 GB of input CPU 1334 -> 547 s, shuffle 1.78 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6600 -> 1763 s, shuffle 10.65 -> 10.65 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.83 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1158 -> 441 s, shuffle 1.78 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -410,21 +410,22 @@ def metric_correlation(df: DataFrame, target: str, cols=None) -> DataFrame:
 
     Pairs where either side is null or NaN are skipped; the coefficient is
     null with fewer than two pairs or when either side is constant.  The
-    columns are unpivoted next to the target, so the statistics are one
-    grouped aggregate of four functions.
+    columns are unpivoted next to the target as plain numbers with their
+    positions, so the statistics are one grouped aggregate of four functions
+    and no text is built or compared for each cell.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     names = list(cols) if cols is not None else numeric_columns(df, exclude=(target,))
     y_all = nan_to_null(target, fields[target]).cast("double")
-    cells = [F.struct(F.lit(c).alias("column_name"), nan_to_null(c, fields[c]).cast("double").alias("x"))
-             for c in names]
-    long = df.select(y_all.alias("y"), F.inline(F.array(*cells)))
+    cells = F.array(*[nan_to_null(c, fields[c]).cast("double") for c in names])
+    long = df.select(y_all.alias("y"), F.posexplode(cells).alias("position", "x"))
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    per = long.groupBy("column_name").agg(
+    per = long.groupBy("position").agg(
         F.count_if(both).cast("long").alias("pairs"), F.covar_samp(x, y).alias("_c"),
         F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"))
-    return _listed(df, names).join(per, "column_name", "left").select(
+    listed = df.sparkSession.createDataFrame(list(enumerate(names)), "position int, column_name string")
+    return listed.join(per, "position", "left").select(
         "column_name", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
         F.when((F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
                F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("correlation"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 
 import duckdb
 import pytest
@@ -184,3 +185,16 @@ def test_empty_table_has_a_row_per_column(spark):
     assert [(r.column_name, r.rows, r.nulls, r.distinct_values) for r in pr.profile(none).collect()] == [(c, 0, 0, 0) for c in "abc"]
     assert [(r.column_name, r["count"]) for r in pr.summary_stats(none).collect()] == [(c, 0) for c in "abc"]
     assert [(r.column_name, r.pairs, r.correlation) for r in pr.metric_correlation(none, "a").collect()] == [("b", 0, None)]
+
+
+def test_correlation_skips_missing_pairs_and_compares_no_column_names_per_cell(spark):
+    nan = float("nan")
+    rows = [(1, 2.0, 5, None), (2, 4.5, 5, 1.0), (3, nan, 5, None), (None, 1.0, 5, 2.0), (4, 7.0, 5, None), (4, 7.0, 5, None), (6, None, None, nan)]
+    df = spark.createDataFrame(rows, "target int, x double, same int, rare double")
+    found = pr.metric_correlation(df, "target")
+    got = {r.column_name: (r.pairs, r.correlation) for r in found.collect()}
+    assert got["x"] == (4, pytest.approx(statistics.correlation([1, 2, 4, 4], [2.0, 4.5, 7.0, 7.0])))
+    assert (got["same"], got["rare"], len(got)) == ((5, None), (1, None), 3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = next(line for line in plan.splitlines() if "Aggregate [" in line)
+    assert "Aggregate [position" in grouped, "cells are grouped by a number, not by text"
