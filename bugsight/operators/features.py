hashing_tf: count the tokens of both names in one pass

Symptom: hashing_tf spent 468 CPU seconds per GB of input (0.10 GB, 1.3 million rows) and shuffled 146 MB.
Evidence: each name column had its own scan, shuffle and removal of repeats. Spark also put a filter for empty lists on each scan, which split and hashed all names before the shuffle, and they were hashed again after it.
Fix: both columns are hashed side by side on the same rows, and the lists are unfolded without a column of their own, so no such filter arises.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 749 -> 474 s, shuffle 1.48 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.26 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 139 -> 69 MB; at 6 GB of input CPU 3392 -> 2146 s, shuffle 8.87 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.56 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 766 -> 586 s, shuffle 1.48 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.26 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 139 -> 69 MB.

@@ -90,16 +90,18 @@ def hashed_token_counts(df: DataFrame, id_col: str = "record_id", sources=("long
                         buckets: int = BUCKETS) -> DataFrame:
     """Long form of hashed term counts: one row per (id, source, bucket) with tf > 0.
 
-    Expects ``<source>_tokens`` columns.
+    Expects ``<source>_tokens`` columns.  The sources are counted side by side
+    in one pass over the rows.  The lists go to ``inline`` as they are, not as a
+    column of their own: Spark would filter the input for empty lists in such a
+    column, and split and hash every name several times for that.
     """
-    parts = []
+    counted = df.select(qcol(id_col), *[f"{source}_tokens" for source in sources])
     for source in sources:
-        parts.append(_listed_counts(_tf_vector(df.select(qcol(id_col), f"{source}_tokens"), f"{source}_tokens", "_tf", buckets),
-                                    id_col, source, "_tf"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(qcol(id_col), "source", F.col("bucket").cast("int"), F.col("tf").cast("double"))
+        counted = _tf_vector(counted, f"{source}_tokens", f"_{source}_tf", buckets)
+    per_source = [F.struct(F.lit(source).alias("source"), F.unwrap_udt(f"_{source}_tf").alias("counts")) for source in sources]
+    listed = counted.select(qcol(id_col), F.inline(F.array(*per_source)))
+    pairs = F.arrays_zip(F.col("counts.indices").alias("bucket"), F.col("counts.values").alias("tf"))
+    return listed.select(qcol(id_col), "source", F.inline(pairs))
 
 
 def document_frequencies(hashed: DataFrame) -> DataFrame:

@@ -48,6 +48,19 @@ def test_hash_buckets_match_murmur3(spark):
         assert got[i] == (bucket(w), 2.0)
 
 
+def test_hashed_counts_read_rows_once_and_hash_each_name_once(spark):
+    # made-up names for the test: a repeated id, names without tokens and a null
+    rows = [(1, "a.b.b", "a"), (1, "a.c", "a"), (2, "", "a.b"), (3, None, None), (None, "a.a", "")]
+    df = spark.createDataFrame(rows, "record_id long, long_name string, parent string")
+    hashed = fx.hashed_token_counts(fx.name_token_columns(df))
+    want = Counter((i, source, bucket(t), float(n)) for i, *names in rows for source, name in zip(("long_name", "parent"), names, strict=True)
+                   for t, n in Counter(py_tokens(name)).items())
+    assert Counter(map(tuple, hashed.collect())) == want
+    assert hashed.dtypes == [("record_id", "bigint"), ("source", "string"), ("bucket", "int"), ("tf", "double")]
+    plan = hashed._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("LogicalRDD"), plan.count("UDF("), plan.count("Filter")) == (1, 2, 0)
+
+
 def test_tf_idf_brute_force(spark):
     # made-up names for the test, including a repeated token, a null and an empty name
     names = ["org.a.Foo.get()V", "org.a.Foo.set(I)V", "org.b.Bar.get()Z", None, "", "org.org.org.x()V"]
